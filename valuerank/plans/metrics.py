@@ -27,9 +27,10 @@ METRIC_COLUMNS = ["league", "season", "player", "player_id", "salary", "min", "v
                   "ws_per_dollar_rank", "overall_value_rank"]
 
 # How a name's "first row" is chosen wherever one row per name is shown:
-# best overall rank, then player id, salary and minutes, nulls last.
+# best overall rank, then player id, salary and minutes, nulls last. The
+# measures break any remaining tie, so the same row is shown every time.
 FIRST_ROW_ORDER = [("overall_value_rank", True), ("player_id", True), ("salary", True),
-                   ("min", True)]
+                   ("min", True), ("vorp", True), ("bpm", True), ("per", True), ("ws", True)]
 
 
 class NullScoreError(ValueError):
@@ -107,12 +108,6 @@ def best_ranked_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return best_ranked_rows(stored_value_metrics(spark, root))
 
 
-def league_population_job(spark: SparkSession, root: str) -> DataFrame:
-    t = StoredTables(spark, root)
-    metrics = value_metrics(t.advanced(), t.salaries(), t.minutes())
-    return league_population(t.advanced(), t.salaries(), t.minutes(), metrics)
-
-
 # -- reference SQL ----------------------------------------------------------------------------
 
 def _value_metrics_sql() -> str:
@@ -153,6 +148,7 @@ WITH vm AS ({VALUE_METRICS_SQL})
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY league, season, player ORDER BY
          overall_value_rank ASC NULLS LAST, player_id ASC NULLS LAST, salary ASC NULLS LAST,
-         min ASC NULLS LAST) AS rn
+         min ASC NULLS LAST, vorp ASC NULLS LAST, bpm ASC NULLS LAST, per ASC NULLS LAST,
+         ws ASC NULLS LAST) AS rn
   FROM vm) WHERE rn = 1
 """
