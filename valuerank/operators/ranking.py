@@ -105,9 +105,12 @@ def _partitioned_ranks(pinned: DataFrame, by: list[str]) -> DataFrame:
     edges = tagged.groupBy(_PID).agg(F.min(key).alias("first"), F.max(key).alias("last"))
     edge_keys = (edges.select(_PID, F.col("first").alias("g"))
                  .unionByName(edges.select(_PID, F.col("last").alias("g")))
-                 .select(_PID, *[F.col(f"g.{c}").alias(c) for c in by])
+                 .select(F.col(_PID).alias("__e_pid"),
+                         *[F.col(f"g.{c}").alias(f"__e_{c}") for c in by])
                  .distinct())
-    edge_totals = (tagged.join(F.broadcast(edge_keys), [_PID, *by], "left_semi")
+    on_edge = [F.col(_PID) == F.col("__e_pid")] + [F.col(c).eqNullSafe(F.col(f"__e_{c}"))
+                                                    for c in by]
+    edge_totals = (tagged.join(F.broadcast(edge_keys), on_edge, "left_semi")
                    .groupBy(*by, _PID).agg(F.sum(_N).alias("__part")))
     before = (Window.partitionBy(*by).orderBy(_PID)
               .rowsBetween(Window.unboundedPreceding, -1))
