@@ -18,4 +18,12 @@ Layout:
 * ``streaming``  The streaming form of the advanced-stats ingest.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (the name fold and
+# the page readers) travel by value, so workers need not import the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
