@@ -42,8 +42,15 @@ def name_keys(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame) -> D
     return names.select("source", "name", name_key("name").alias("name_key"))
 
 
-def keyed_sources(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame):
-    """The three sources projected to the join columns, each with its key."""
+def keyed_sources(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame,
+                  min_usage: float | None = None):
+    """The three sources projected to the join columns, each with its key.
+
+    ``min_usage`` keeps only minutes rows at or above it; the filter comes
+    before the key so it reaches the Parquet scan.
+    """
+    if min_usage is not None:
+        minutes = minutes.where(F.col("min") >= F.lit(float(min_usage)))
     adv = advanced.select(*LS, name_key("player").alias("name_key"), "player", "player_id",
                           "bpm", "vorp", "per", "ws")
     sal = salaries.select(*LS, name_key("player").alias("name_key"),
@@ -64,9 +71,7 @@ def matched_rows(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame,
     ``min_usage``, when given, keeps only minutes rows at or above it; the
     filter is applied to the minutes scan before the join.
     """
-    adv, sal, mins = keyed_sources(advanced, salaries, minutes)
-    if min_usage is not None:
-        mins = mins.where(F.col("min") >= F.lit(float(min_usage)))
+    adv, sal, mins = keyed_sources(advanced, salaries, minutes, min_usage)
     keys = [*LS, "name_key"]
     return adv.join(sal, keys, "inner").join(mins, keys, "inner").select(*MATCHED_COLUMNS)
 
@@ -78,9 +83,7 @@ def joined_row_counts(advanced: DataFrame, salaries: DataFrame, minutes: DataFra
     Per key the join yields (advanced rows) x (salary rows) x (minutes rows);
     summing those products counts the fan-out with three small aggregations.
     """
-    adv, sal, mins = keyed_sources(advanced, salaries, minutes)
-    if min_usage is not None:
-        mins = mins.where(F.col("min") >= F.lit(float(min_usage)))
+    adv, sal, mins = keyed_sources(advanced, salaries, minutes, min_usage)
     keys = [*LS, "name_key"]
     a = adv.where(F.col("name_key").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("a"))
     s = sal.where(F.col("name_key").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("s"))

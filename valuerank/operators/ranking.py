@@ -36,10 +36,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct (group, score) rows below which one window over them is cheaper
-# than the partitioned prefix sum. A single group then has at most this many
-# distinct scores in one task.
+# Rows below which one window over the distinct (group, score) table is
+# cheaper than the partitioned prefix sum. A single group then has at most
+# this many distinct scores in one task.
 WINDOW_ROWS_LIMIT = 2_000_000
+# The same bound on Spark's size estimate of the input plan, when no row
+# count is known. Estimates of joins are products of their inputs, so this
+# only picks the window for inputs that are certainly small.
+WINDOW_BYTES_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimised plan, when it is available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def choose_strategy(df: DataFrame, strategy: str = "auto", rows: int | None = None) -> str:
+    """``window`` or ``partitioned`` for ranking ``df``.
+
+    ``rows`` is a known row count of ``df`` (for example of a checkpointed
+    table); without it the plan's size estimate decides.
+    """
+    if strategy != "auto":
+        return strategy
+    if rows is not None:
+        return "window" if rows <= WINDOW_ROWS_LIMIT else "partitioned"
+    est = estimated_bytes(df)
+    return "window" if est is not None and est <= WINDOW_BYTES_LIMIT else "partitioned"
 
 _S = "__score"
 _K = "__order"
@@ -73,13 +99,10 @@ def rank_distinct_scores(counts: DataFrame, by: Sequence[str], *,
     if partitions is None:
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    if strategy == "window":
+    if choose_strategy(counts, strategy) == "window":
         return _window_ranks(counts, by)
-
     pinned = (counts.repartitionByRange(partitions, *[F.col(c) for c in by], F.col(_K))
               .checkpoint(eager=True))
-    if strategy == "auto" and pinned.count() <= WINDOW_ROWS_LIMIT:
-        return _window_ranks(pinned, by)
     return _partitioned_ranks(pinned, by)
 
 
@@ -120,7 +143,7 @@ def _partitioned_ranks(pinned: DataFrame, by: list[str]) -> DataFrame:
     cond = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in by] + [F.col(_PID) == F.col("__o_pid")]
     joined = local.join(F.broadcast(offsets), cond, "left")
     hi = F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_CUM)
-    return joined.select(*by, _K, _N, _mid_from_hi(hi, F.col(_N)).alias(_MID))
+    return joined.select(*pinned.columns, _mid_from_hi(hi, F.col(_N)).alias(_MID))
 
 
 def mid_rank(df: DataFrame, score: Column | str, out: str, *, by: Sequence[str] = (),

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from valuerank.functions.numbers import per_cost_ratio
 from valuerank.operators.matching import joined_row_counts, matched_rows
-from valuerank.operators.ranking import composite_rank, first_row_per_key, mid_rank
+from valuerank.operators.ranking import (
+    choose_strategy,
+    composite_rank,
+    first_row_per_key,
+    mid_rank,
+)
 from valuerank.session import ensure_checkpoint_dir
 from valuerank.sources.tables import LEAGUE_SEASON, StoredTables
 
@@ -62,6 +67,7 @@ def value_metrics(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame,
                 .otherwise(F.col(c)))
     # Materialise the joined rows once: the three ranks each read them twice.
     scored = scored.checkpoint(eager=True)
+    strategy = choose_strategy(scored, strategy, rows=scored.count())
     ranked = mid_rank(scored, "vorp_per_dollar", "vorp_per_dollar_rank", by=LS,
                       strategy=strategy)
     ranked = mid_rank(ranked, "ws_per_dollar", "ws_per_dollar_rank", by=LS, strategy=strategy)
