@@ -25,8 +25,8 @@ How it is computed
     * the rank of each distinct score is joined back to the rows on
       (group, score).
 
-    When the distinct (group, score) table is small, a plain window over it is
-    used instead; the result is the same.
+    When the input is known to be small, one window over the rows (``rank``
+    and a range-frame ``count``) is used instead; the result is the same.
 """
 
 from __future__ import annotations
@@ -36,9 +36,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows below which one window over the distinct (group, score) table is
-# cheaper than the partitioned prefix sum. A single group then has at most
-# this many distinct scores in one task.
+# Rows below which one window over the rows is cheaper than the partitioned
+# prefix sum. A single group then has at most this many rows in one task.
 WINDOW_ROWS_LIMIT = 2_000_000
 # The same bound on Spark's size estimate of the input plan, when no row
 # count is known. Estimates of joins are products of their inputs, so this
@@ -146,6 +145,21 @@ def _partitioned_ranks(pinned: DataFrame, by: list[str]) -> DataFrame:
     return joined.select(*pinned.columns, _mid_from_hi(hi, F.col(_N)).alias(_MID))
 
 
+def _window_rank_rows(scored: DataFrame, by: list[str], descending: bool, kept: list[str],
+                      out: str) -> DataFrame:
+    """Mid-rank by one window over the rows, for inputs known to be small.
+
+    With nulls ordered last, ``rank()`` is the first position of a tie and
+    ``count`` over the default range frame is its last, so their mean is the
+    mid-rank. Both share one window, and further ranks over the same groups
+    reuse its partitioning: one shuffle for all of them.
+    """
+    s = F.col(_S)
+    w = Window.partitionBy(*by).orderBy(s.desc_nulls_last() if descending else s.asc_nulls_last())
+    mid = F.floor((F.rank().over(w) + F.count(s).over(w)) / 2).cast("int")
+    return scored.select(*kept, F.when(s.isNotNull(), mid).alias(out))
+
+
 def mid_rank(df: DataFrame, score: Column | str, out: str, *, by: Sequence[str] = (),
              descending: bool = True, strategy: str = "auto",
              partitions: int | None = None) -> DataFrame:
@@ -157,6 +171,8 @@ def mid_rank(df: DataFrame, score: Column | str, out: str, *, by: Sequence[str]
     by = list(by)
     kept = [c for c in df.columns if c != out]
     scored = df.select(*kept, _normalise(_col(score)).alias(_S))
+    if choose_strategy(df, strategy) == "window":
+        return _window_rank_rows(scored, by, descending, kept, out)
     order = F.when(F.col(_S) == 0, F.lit(0.0)).otherwise(-F.col(_S)) if descending else F.col(_S)
     counts = (scored.where(F.col(_S).isNotNull())
               .groupBy(*by, _S).agg(F.count(F.lit(1)).alias(_N))
