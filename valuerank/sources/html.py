@@ -18,6 +18,7 @@ Two readers sit on top:
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html import unescape
 from html.parser import HTMLParser
 
@@ -204,67 +205,75 @@ def _attrs(raw: str) -> dict[str, str]:
     return out
 
 
-def parse_tables(html: str) -> list[Table]:
+def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) -> list[Table]:
     """Every table outside comments, in document order.
 
     A regex scanner with the same rules as :func:`parse_tables_stdlib`,
-    several times faster on large pages.
+    several times faster on large pages. With ``keep`` (given each table and
+    its index), only tables it accepts get their sections, rows and cells;
+    the others are tracked for nesting alone, and scanning ends when the
+    first accepted table closes, so later tables are not listed.
     """
     html = html or ""
     tables: list[Table] = []
     stack: list[Table] = []
+    kept: list[bool] = []
+    done_after: Table | None = None
     pos = 0
     for m in _TOKEN.finditer(html):
-        if stack and m.start() > pos:
-            t = stack[-1]
-            if t.cell is not None:
-                t.cell.parts.append(html[pos:m.start()])
+        raw_tag, slash, tag, raw = m.group(1, 2, 3, 4)
+        here = stack[-1] if stack and kept[-1] else None
+        if here is not None and m.start() > pos and here.cell is not None:
+            here.cell.parts.append(html[pos:m.start()])
         pos = m.end()
-        tag = m.group(3)
         if tag is None:
-            raw_tag = m.group(1)
-            if raw_tag is not None and stack and stack[-1].cell is not None:
+            if raw_tag is not None and here is not None and here.cell is not None:
                 # Raw-text element inside a cell: keep its text.
-                inner = m.group(0)
-                stack[-1].cell.parts.append(re.sub(r"^<[^>]*>|</[^>]*>$", "", inner))
+                here.cell.parts.append(re.sub(r"^<[^>]*>|</[^>]*>$", "", m.group(0)))
             continue
         tag = tag.lower()
         if tag not in _TABLE_TAGS:
             continue
-        closing = m.group(2) == "/"
-        if closing:
+        if slash == "/":
             if not stack:
                 continue
-            t = stack[-1]
             if tag == "table":
+                t = stack.pop()
+                kept.pop()
                 t.close_section()
-                stack.pop()
+                if t is done_after:
+                    break
+            elif here is None:
+                continue
             elif tag in _SECTIONS:
-                t.close_section()
+                here.close_section()
             elif tag == "tr":
-                t.close_row()
+                here.close_row()
             elif tag in ("td", "th"):
-                t.close_cell()
+                here.close_cell()
             continue
         if tag == "table":
-            t = Table(_attrs(m.group(4)))
+            t = Table(_attrs(raw))
+            wanted = keep is None or keep(t, len(tables))
+            if keep is not None and wanted and done_after is None:
+                done_after = t
             tables.append(t)
             stack.append(t)
+            kept.append(wanted)
             continue
-        if not stack:
+        if here is None:
             continue
-        t = stack[-1]
         if tag in _SECTIONS:
-            t.open_section(tag)
+            here.open_section(tag)
         elif tag == "tr":
-            raw = m.group(4)
-            t.open_row(_attrs(raw).get("class", "").split() if "class" in raw.lower() else [])
+            here.open_row(_attrs(raw).get("class", "").split() if "class" in raw.lower() else [])
         elif tag in ("td", "th"):
-            t.open_cell(tag, None, m.group(4))
-        elif tag == "a" and t.cell is not None:
-            t.cell.has_link = True
-    if stack and pos < len(html) and stack[-1].cell is not None:
-        stack[-1].cell.parts.append(html[pos:])
+            here.open_cell(tag, None, raw)
+        elif tag == "a" and here.cell is not None:
+            here.cell.has_link = True
+    else:
+        if stack and kept[-1] and pos < len(html) and stack[-1].cell is not None:
+            stack[-1].cell.parts.append(html[pos:])
     for t in tables:
         for sec in t.sections:
             for row in sec.rows:
@@ -274,9 +283,13 @@ def parse_tables(html: str) -> list[Table]:
     return tables
 
 
+def _none(table: Table, index: int) -> bool:
+    return False
+
+
 def table_ids(html: str) -> list[str | None]:
     """The id (or None) of every table outside comments, in document order."""
-    return [t.id for t in parse_tables(html)]
+    return [t.id for t in parse_tables(html, keep=_none)]
 
 
 # -- attribute reader --------------------------------------------------------------------------
@@ -298,7 +311,8 @@ def attribute_rows(html: str, table_id: str, name_stat: str, id_attr: str,
     and for each output field the text of the first ``td`` with the mapped
     ``data-stat`` (None when absent).
     """
-    table = next((t for t in parse_tables(html) if t.id == table_id), None)
+    tables = parse_tables(html, keep=lambda t, i: t.id == table_id)
+    table = next((t for t in tables if t.id == table_id), None)
     if table is None:
         return None
     body = next((s for s in table.sections if s.kind == "tbody" and not s.implicit), None)
@@ -381,7 +395,7 @@ def header_rows(html: str) -> tuple[list[str], list[dict]] | None:
     name to the text of the cell covering it, or None when blank or missing.
     With no ``thead``, leading rows made only of ``th`` cells are the header.
     """
-    tables = parse_tables(html)
+    tables = parse_tables(html, keep=lambda t, i: i == 0)
     if not tables:
         return None
     table = tables[0]

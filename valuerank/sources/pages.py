@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from valuerank.operators.ranking import estimated_bytes
 from valuerank.sources import html as H
 
 # Page kinds and where they sit in a URL path.
@@ -73,19 +74,47 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
                     F.col("m.fetched_at").alias("fetched_at")))
 
 
+# Compressed page bytes per parsing task: a few seconds of Python parsing.
+PARSE_BYTES_PER_TASK = 4 * 1024 * 1024
+# Parsing tasks per core at least.
+TASKS_PER_CORE = 3
+# Upper bound on parsing tasks, so huge inputs get larger tasks, not more.
+MAX_PARSE_PARTITIONS = 100_000
+
+
+def parse_partitions(pages: DataFrame) -> int:
+    """How many tasks the pages are parsed in: by their size, at least a few per core.
+
+    Pages differ in size and hash unevenly, so several tasks per core keep
+    every core busy to the end.
+    """
+    spark = pages.sparkSession
+    floor = TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism,
+                                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = estimated_bytes(pages)
+    if size is None:
+        return floor
+    return max(floor, min(MAX_PARSE_PARTITIONS, -(-size // PARSE_BYTES_PER_TASK)))
+
+
 def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The latest fetch of every URL, with its kind, league, season and page number.
 
-    The latest fetch is found over metadata alone; the HTML moves through
-    one shuffle (the semi-join), and copies collapse on the same partitioning.
+    The latest fetch is found over metadata alone. The HTML moves through
+    one shuffle, into :func:`parse_partitions` partitions by fetch; the
+    semi-join and the collapse of copies reuse that partitioning. The count
+    is given explicitly because adaptive execution would otherwise merge
+    small shuffle partitions, and parsing is CPU work per byte.
     """
     latest = latest_fetches(pages)
     keys = ["url", "fetched_at", "page_id"]
-    chosen = (pages.join(latest, keys, "left_semi").dropDuplicates(keys)
-              .select("page_id", "url", "fetched_at", "html", *url_parts()))
+    tagged = pages.select("page_id", "url", "fetched_at", "html", *url_parts())
     if kinds is not None:
-        chosen = chosen.where(F.col("kind").isin(list(kinds)))
-    return chosen
+        tagged = tagged.where(F.col("kind").isin(list(kinds)))
+    spread = tagged.repartition(parse_partitions(pages), *keys)
+    return (spread.join(latest, keys, "left_semi").dropDuplicates(keys)
+            .select("page_id", "url", "fetched_at", "html", "kind", "league", "season",
+                    "page_no"))
 
 
 def page_scan(pages: DataFrame) -> DataFrame:
