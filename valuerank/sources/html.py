@@ -49,6 +49,13 @@ class Cell:
     def text(self) -> str:
         return "".join(self.parts).strip()
 
+    @property
+    def may_span(self) -> bool:
+        """False when the cell certainly has no ``colspan`` or ``rowspan``."""
+        if self._attrs is None:
+            return "span" in self._raw.lower()
+        return "colspan" in self._attrs or "rowspan" in self._attrs
+
     def span(self, name: str, limit: int) -> int:
         if self._attrs is None and "span" not in self._raw.lower():
             return 1
@@ -223,17 +230,20 @@ def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) ->
     for m in _TOKEN.finditer(html):
         raw_tag, slash, tag, raw = m.group(1, 2, 3, 4)
         here = stack[-1] if stack and kept[-1] else None
-        if here is not None and m.start() > pos and here.cell is not None:
-            here.cell.parts.append(html[pos:m.start()])
+        if here is not None and here.cell is not None:
+            start = m.start()
+            if start > pos:
+                here.cell.parts.append(html[pos:start])
         pos = m.end()
         if tag is None:
             if raw_tag is not None and here is not None and here.cell is not None:
                 # Raw-text element inside a cell: keep its text.
                 here.cell.parts.append(re.sub(r"^<[^>]*>|</[^>]*>$", "", m.group(0)))
             continue
-        tag = tag.lower()
         if tag not in _TABLE_TAGS:
-            continue
+            tag = tag.lower()
+            if tag not in _TABLE_TAGS:
+                continue
         if slash == "/":
             if not stack:
                 continue
@@ -343,6 +353,9 @@ def _expand(rows: list[Row]) -> list[dict[int, str]]:
     grid: list[dict[int, str]] = []
     carried: dict[int, tuple[str, int]] = {}
     for row in rows:
+        if not carried and not any(c.may_span for c in row.cells):
+            grid.append({i: c.text for i, c in enumerate(row.cells)})
+            continue
         line: dict[int, str] = {}
         nxt: dict[int, tuple[str, int]] = {}
         col = 0
