@@ -63,3 +63,27 @@ def test_adopted_table_is_readable_then_replaced(spark, small_dir):
 def test_missing_table_raises(spark):
     with pytest.raises(KeyError):
         _store(spark).read("nothing")
+
+
+def test_ingest_refresh_replaces_all_six_tables(spark, small_dir):
+    from valuerank.plans import ingest as ig
+    from valuerank.plans.refresh import ingest_refresh
+    from valuerank.sources.tables import RAW_TABLES, StoredTables
+
+    pages = StoredTables(spark, small_dir).pages()
+    store = _store(spark)
+    counts = {r["table_name"]: r["rows"]
+              for r in ingest_refresh(pages, store, loaded_at=LOADED).collect()}
+    assert set(counts) == set(RAW_TABLES)
+    expected = {
+        "advanced_stats": ig.ingest_advanced(pages).count(),
+        "salaries": ig.ingest_salaries(pages).count(),
+        "minutes_played": ig.ingest_minutes(pages).count(),
+    }
+    for table, n in expected.items():
+        assert counts[table] == n
+    for table in RAW_TABLES:
+        stored = store.read(table)
+        assert stored.count() == counts[table]
+        assert {r["updated_at"] for r in stored.select("updated_at").distinct().collect()} <= {
+            LOADED}
