@@ -68,6 +68,17 @@ def test_latest_fetch_wins_even_when_it_lands_first(spark):
     assert missing == [3]
 
 
+def test_copies_collapse_before_the_shuffle(spark):
+    # One fetch landed 300 times over eight input partitions, and an older fetch.
+    page = "<table><tr><th>Player</th></tr><tr><td>kept</td></tr></table>"
+    rows = [(7, URL, T0 + dt.timedelta(hours=1), page)] * 300 + [(6, URL, T0, "<table></table>")]
+    pages = _pages(spark, rows).repartition(8)
+    out = latest_pages(pages, ("per_game",))
+    assert [(r["page_id"], r["html"]) for r in out.collect()] == [(7, page)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first(html" in plan
+
+
 def test_commented_advanced_table_is_missing(spark):
     adv = "https://stats.example/leagues/LG_2026_advanced.html"
     rows = [(1, adv, T0, "<!-- <table id='advanced'></table> --><table id='x'></table>"),

@@ -16,7 +16,7 @@ up in one batch.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -49,13 +49,17 @@ ADVANCED_ID_ATTR = "data-append-csv"
 ADVANCED_STATS = {"team": "team_name_abbr", "bpm": "bpm", "vorp": "vorp", "per": "per", "ws": "ws"}
 
 
+def _page_kind(url: Column) -> Column:
+    return (F.when(url.rlike(_LEAGUE_PAGE), F.regexp_extract(url, _LEAGUE_PAGE, 3))
+            .when(url.rlike(_CONTRACT_PAGE), F.lit(CONTRACTS)))
+
+
 def url_parts(url_col: str = "url") -> list:
     """kind, league, season and page_no parsed from a page URL; null when unrecognised."""
     url = F.col(url_col)
-    league_kind = F.regexp_extract(url, _LEAGUE_PAGE, 3)
     is_league = url.rlike(_LEAGUE_PAGE)
     is_contract = url.rlike(_CONTRACT_PAGE)
-    kind = F.when(is_league, league_kind).when(is_contract, F.lit(CONTRACTS))
+    kind = _page_kind(url)
     league = (F.when(is_league, F.regexp_extract(url, _LEAGUE_PAGE, 1))
               .when(is_contract, F.regexp_extract(url, _CONTRACT_PAGE, 1)))
     season = (F.when(is_league, F.regexp_extract(url, _LEAGUE_PAGE, 2))
@@ -100,21 +104,23 @@ def parse_partitions(pages: DataFrame) -> int:
 def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The latest fetch of every URL, with its kind, league, season and page number.
 
-    The latest fetch is found over metadata alone. The HTML moves through
-    one shuffle, into :func:`parse_partitions` partitions by fetch; the
-    semi-join and the collapse of copies reuse that partitioning. The count
-    is given explicitly because adaptive execution would otherwise merge
-    small shuffle partitions, and parsing is CPU work per byte.
+    The latest fetch is found over metadata alone. Copies of a fetch (rows
+    equal in ``page_id``) collapse inside each map task before the HTML moves,
+    so a page landed many times sends at most one copy per task through the
+    shuffle. The chosen pages are then spread by page over
+    :func:`parse_partitions` partitions; the count is explicit because
+    adaptive execution would otherwise merge small partitions, and parsing
+    is CPU work per byte.
     """
     latest = latest_fetches(pages)
     keys = ["url", "fetched_at", "page_id"]
-    tagged = pages.select("page_id", "url", "fetched_at", "html", *url_parts())
+    tagged = pages.select(*keys, "html")
     if kinds is not None:
-        tagged = tagged.where(F.col("kind").isin(list(kinds)))
-    spread = tagged.repartition(parse_partitions(pages), *keys)
-    return (spread.join(latest, keys, "left_semi").dropDuplicates(keys)
-            .select("page_id", "url", "fetched_at", "html", "kind", "league", "season",
-                    "page_no"))
+        tagged = tagged.where(_page_kind(F.col("url")).isin(list(kinds)))
+    single = tagged.groupBy(*keys).agg(F.first("html").alias("html"))
+    chosen = single.join(latest, keys, "left_semi")
+    spread = chosen.repartition(parse_partitions(pages), "page_id")
+    return spread.select("page_id", "url", "fetched_at", "html", *url_parts())
 
 
 def page_scan(pages: DataFrame) -> DataFrame:
