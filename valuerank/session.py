@@ -40,7 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "valuerank",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing one only if unset."""
+    """Return the session's checkpoint folder, choosing one only if unset.
+
+    Only a local session may fall back to a private temporary folder; on a
+    cluster an unset ``spark.checkpoint.dir`` is an error, because files on
+    one machine's disk are not visible to the others.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -49,6 +54,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is unset: name a folder every executor "
+                           "shares (for example on HDFS or object storage)")
+    # A single-machine session: its own disk is shared by every task.
     local = tempfile.mkdtemp(prefix="valuerank-ckpt-")
     sc.setCheckpointDir(local)
     return local
