@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck_over, duck_rows, spark_rows
+import pytest
+from conftest import assert_same_rows, duck_over, duck_rows, scale_dir, spark_rows
 
 from valuerank.plans.metrics import (
     BEST_RANKED_ROWS_SQL,
     VALUE_METRICS_SQL,
     best_ranked_rows_job,
+    value_metrics,
     value_metrics_job,
 )
+from valuerank.sources.tables import StoredTables
 
 
 def test_value_metrics_matches_sql(spark, mid_dir):
@@ -26,3 +29,12 @@ def test_best_ranked_rows_matches_sql(spark, small_dir):
     con = duck_over(small_dir)
     expected = duck_rows(con, f"SELECT {', '.join(cols)} FROM ({BEST_RANKED_ROWS_SQL})")
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_partitioned_ranks_match_sql(spark, folder):
+    """The path large inputs take gives the same metrics as the reference SQL."""
+    root = scale_dir(folder)
+    t = StoredTables(spark, root)
+    df = value_metrics(t.advanced(), t.salaries(), t.minutes(), strategy="partitioned")
+    assert_same_rows(spark_rows(df), duck_rows(duck_over(root), VALUE_METRICS_SQL))
