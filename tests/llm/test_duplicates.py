@@ -69,5 +69,6 @@ def test_exact_duplicates_match_brute_force(spark):
 
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200), (7, 3), (139, 60)]
-    found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == {i: 0 for i in [*range(61), *range(100, 140)]}
+    rows = spark.createDataFrame(links, "a long, b long")
+    for task_links in (1000, 30):
+        assert dict(components(rows, task_links).collect()) == {i: 0 for i in [*range(61), *range(100, 140)]}

@@ -1,8 +1,9 @@
 """Connected components of a graph too large for one machine.
 
-Links are first contracted where they lie: a union-find over each Arrow batch
-replaces its links by the edges of a forest. Two star operations then alternate
-as joins and aggregations. The large star links every larger neighbour of a
+Links are first contracted where they lie: each task runs a union-find over a
+bounded number of links and keeps the edges of a forest. One task's forest is
+the answer. Where links fill more tasks, two star operations alternate as joins
+and aggregations. The large star links every larger neighbour of a
 node to the node's smallest neighbour; the small star does so for the node and
 its smaller neighbours. Both keep components as they are and shorten paths, so
 after a few rounds each node is linked to the smallest node it can reach.
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from valuerank.session import ensure_checkpoint_dir
 
 
+#: Links in one union-find, a few hundred bytes each.
+TASK_LINKS = 250_000
+
+
 def find_root(parents: dict[int, int], node: int) -> int:
     """The root of ``node``; shortens the path that it walks."""
     root = node
@@ -29,15 +34,16 @@ def find_root(parents: dict[int, int], node: int) -> int:
     return root
 
 
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges from each node of a task's links to the smallest node that they reach."""
+    parents: dict[int, int] = {}
     for batch in batches:
-        parents: dict[int, int] = {}
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             a, b = find_root(parents, a), find_root(parents, b)
             parents[max(a, b)] = min(a, b)
-        pairs = [(node, root) for node in parents if (root := find_root(parents, node)) != node]
-        yield pa.RecordBatch.from_pydict({"node": pa.array([p[0] for p in pairs], pa.int64()),
-                                          "near": pa.array([p[1] for p in pairs], pa.int64())})
+    pairs = [(node, root) for node in list(parents) if (root := find_root(parents, node)) != node]
+    yield pa.RecordBatch.from_pydict({"node": pa.array([p[0] for p in pairs], pa.int64()),
+                                      "near": pa.array([p[1] for p in pairs], pa.int64())})
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -52,24 +58,25 @@ def _stars(edges: DataFrame) -> DataFrame:
     return small.unionByName(lowest.withColumnRenamed("low", "near")).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(node, component) for every node of ``links``' two columns of whole numbers.
 
     ``component`` is the smallest node that can be reached. Links of a node to
     itself, repeated links and links in both directions are fine; a node
-    without any link to another one has no row, except as the smallest of its
-    component. An empty table of links gives an empty result.
+    without a link to another one has no row. An empty table of links gives an
+    empty result. No task holds more than about ``task_links`` links at once.
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = links.columns[:2]
-    edges = (links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("near"))
-             .where("node <> near").mapInArrow(_forests, "node long, near long").distinct().checkpoint())
+    given = links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("near")).where("node <> near")
+    tasks = 1 + given.count() // task_links
+    dealt = given.coalesce(1) if tasks == 1 else given.repartition(tasks)
+    edges = dealt.mapInArrow(_forest, "node long, near long").distinct().checkpoint()
     before = None
-    while True:
+    while tasks > 1:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             break
         before, edges = state, _stars(edges).checkpoint()
-    roots = edges.select(F.col("near").alias("node")).distinct()
     return edges.select("node", F.col("near").alias("component")).unionByName(
-        roots.select("node", F.col("node").alias("component")))
+        edges.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct())

@@ -9,12 +9,13 @@ links.
    on as a single node, so a text copied a million times costs one node.
 2. Nodes that agree on a whole band of their signatures share a bucket. Buckets
    are dealt into blocks of bounded size, anew in each round.
-3. In its block, each node is paired with the first node and with the nodes of
-   other groups whose signatures are most like its own. No block emits all its
-   pairs.
+3. The first round pairs the nodes of a block with its first node, which joins
+   most groups of copies. Each later round pairs every node outside its block's
+   largest group with the nodes of other groups whose signatures are most like
+   its own. Pairs of one group are never tried, so no block emits all its pairs.
 4. Pairs are verified on their full shingle sets, and verified links join
-   groups. Rounds go on, each with more partners for a node, until one adds no
-   link.
+   groups. Rounds go on, each with more partners for a node, until one joins no
+   groups.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from valuerank.session import ensure_checkpoint_dir
 
 #: Members of a bucket that are compared with one another in a round.
 BLOCK_ROWS = 1024
-#: Partners proposed for a node in the first round, besides the first of its block.
-PARTNERS = 3
+#: Partners proposed for a node in its block, times the number of the round.
+PARTNERS = 4
 #: Signatures must agree on so much less than the similarity asked for: over three standard errors.
 SLACK = 0.12
 #: Leading bytes of a shingle's hash that verification compares.
@@ -111,15 +112,19 @@ def _proposer(least_equal: int, partners: int):
             if len(kinds) == 1:
                 continue
             marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            if not partners:
+                first = int(node.argmin())
+                equal = np.count_nonzero(marks == marks[first], axis=1)
+                pairs.update((int(node[first]), int(node[i])) for i in np.flatnonzero(equal >= least_equal).tolist() if i != first)
+                continue
             # Whoever is in the largest group is met by the others' searches.
             seekers = group != kinds[members.argmax()] if members.max() > 1 else np.ones(len(node), bool)
-            first = int(node.argmin())
             for i in np.flatnonzero(seekers).tolist():
                 equal = np.count_nonzero(marks == marks[i], axis=1)
                 equal[group == group[i]] = 0
                 best = np.argpartition(-equal, partners)[:partners] if len(equal) > partners else np.arange(len(equal))
                 pairs.update((min(int(node[i]), int(node[j])), max(int(node[i]), int(node[j])))
-                             for j in [first, *best.tolist()] if equal[j] >= least_equal)
+                             for j in best.tolist() if equal[j] >= least_equal)
             if len(pairs) > 100_000:
                 yield flush()
         yield flush()
@@ -180,21 +185,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     least_equal = int(SLOTS * (percent / 100 - SLACK))
     groups, links, turn = classes.select("node", F.col("node").alias("component")).limit(0), None, 0
+    joined = 0
     while True:
         blocks = F.ceil(F.col("size") / BLOCK_ROWS)
         dealt = (members.join(groups, "node", "left")
                  .select("band", F.pmod(F.xxhash64("node", F.lit(turn)), blocks).alias("block"), "node",
                          F.coalesce("component", "node").alias("component"), "signature")
                  .repartition("band", "block").sortWithinPartitions("band", "block"))
-        pairs = dealt.mapInArrow(_proposer(least_equal, PARTNERS * (1 + 4 * turn)), "a long, b long").distinct()
+        pairs = dealt.mapInArrow(_proposer(least_equal, PARTNERS * turn), "a long, b long").distinct()
         left, right = (shingles.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
         found = (pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
                  .mapInArrow(_verifier(percent), "a long, b long").checkpoint())
         links = found if links is None else links.unionByName(found)
-        before = groups.where("node <> component").count() if turn else 0
         groups = components(links).checkpoint()
-        turn += 1
-        if groups.where("node <> component").count() == before:
+        before, joined, turn = joined, groups.where("node <> component").count(), turn + 1
+        if turn > 1 and joined == before:
             break
 
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
