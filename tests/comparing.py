@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
+import pytest
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
@@ -54,3 +56,17 @@ def assert_same_rows(actual, expected, rel=1e-12):
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-300), (i, a, e)
             else:
                 assert x == y, (i, a, e)
+
+
+def data_dir() -> Path:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(root)
+
+
+def scale_dir(name: str) -> str:
+    path = data_dir() / name
+    if not path.exists():
+        pytest.skip(f"{path} is missing")
+    return str(path)

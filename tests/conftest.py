@@ -6,32 +6,13 @@ read from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
-
-from comparing import assert_same_rows, duck_over, duck_rows, spark_rows
+from comparing import scale_dir
 
 from valuerank.session import build_session
 
-__all__ = ["assert_same_rows", "duck_over", "duck_rows", "spark_rows"]
-
-
-def data_dir() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return Path(root)
-
-
-def scale_dir(name: str) -> str:
-    path = data_dir() / name
-    if not path.exists():
-        pytest.skip(f"{path} is missing")
-    return str(path)
-
 
 @pytest.fixture(scope="session")
 def spark():

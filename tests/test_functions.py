@@ -13,7 +13,6 @@ from valuerank.functions import (
     guarded_divide,
     image_url,
     name_key,
-    name_key_text,
     parse_currency,
     percentile_label,
     rank_label,
@@ -54,11 +53,6 @@ def test_name_keys(spark):
     assert got == [k for _, k in NAME_CASES]
 
 
-@pytest.mark.parametrize("name,key", NAME_CASES)
-def test_plain_python_key_agrees(name, key):
-    assert name_key_text(name) == key
-
-
 def test_to_number(spark):
     texts = [".385", "1e3", "", " ", "1d", "NaN", "1,000", "+2", "-0.5", "inf", "-Infinity",
              "0x1p3", "1_000", " 7 ", None, "1.", "Salary"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, spark_rows
+from comparing import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from valuerank.functions.names import trim_ascii_space

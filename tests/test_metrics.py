@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_over, duck_rows, scale_dir, spark_rows
+from comparing import assert_same_rows, duck_over, duck_rows, scale_dir, spark_rows
 
 from valuerank.plans.metrics import (
     BEST_RANKED_ROWS_SQL,

@@ -82,3 +82,13 @@ def test_no_single_partition_window(spark):
     out = mid_rank(df, "s", "r", by=["g"], strategy="partitioned")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_band_join_finds_peers_at_bucket_edges(spark):
+    """Minutes just below a bucket edge reach four buckets; none is left out."""
+    from valuerank.operators.peers import band_join
+
+    minutes = [14.999999999999998, 15.5, 16.0, 18.0, 11.999999999999998, float("inf")]
+    rows = spark.createDataFrame([("LG", 2026, m) for m in minutes], "league string, season int, min double")
+    found = {(r.c, r.min) for r in band_join(rows.withColumnRenamed("min", "c"), rows, 3).collect()}
+    assert found == {(c, m) for c in minutes for m in minutes if c - 3.0 <= m <= c + 3.0}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 import datetime as dt
 import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from valuerank.sources.snapshots import RejectedLoad, SnapshotStore
 
 LOADED = dt.datetime(2026, 12, 24, 1, 0, 0)
@@ -87,3 +90,16 @@ def test_ingest_refresh_replaces_all_six_tables(spark, small_dir):
         assert stored.count() == counts[table]
         assert {r["updated_at"] for r in stored.select("updated_at").distinct().collect()} <= {
             LOADED}
+
+
+def test_load_time_is_stored_as_given_in_any_time_zone(spark, monkeypatch):
+    from valuerank.sources.snapshots import add_audit_columns
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = add_audit_columns(spark.range(1).select(F.lit(1).alias("x")), dt.datetime(2026, 12, 1, 1, 0))
+        assert row.select(F.col("updated_at").cast("string")).first()[0] == "2026-12-01 01:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

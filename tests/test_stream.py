@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import assert_same_rows, spark_rows
+from comparing import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from valuerank.plans.ingest import ingest_advanced

@@ -9,18 +9,15 @@ from valuerank.functions.labels import (
     rank_percentile,
 )
 from valuerank.functions.names import (
-    NAME_SUFFIXES,
     ascii_fold,
     fold_to_ascii_text,
     name_key,
-    name_key_text,
     strip_name_suffix,
     trim_ascii_space,
 )
 from valuerank.functions.numbers import (
     NUMBER_PATTERN,
     guarded_divide,
-    mean_of_two,
     parse_currency,
     per_cost_ratio,
     round_half_even,
@@ -29,8 +26,8 @@ from valuerank.functions.numbers import (
 )
 
 __all__ = [
-    "HEADSHOT_PREFIX", "NAME_SUFFIXES", "NUMBER_PATTERN", "ascii_fold", "fold_to_ascii_text",
-    "format_currency", "guarded_divide", "image_url", "mean_of_two", "name_key", "name_key_text",
+    "HEADSHOT_PREFIX", "NUMBER_PATTERN", "ascii_fold", "fold_to_ascii_text",
+    "format_currency", "guarded_divide", "image_url", "name_key",
     "parse_currency", "per_cost_ratio", "percentile_label", "rank_label", "rank_percentile",
     "round_half_even", "strip_name_suffix", "to_number", "trim_ascii_space", "two_point_pct",
 ]

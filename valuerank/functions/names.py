@@ -28,9 +28,6 @@ from pyspark.sql.types import StringType
 # 0x1C-0x1F. Java's \s covers the first six.
 ASCII_SPACE = r"[\s\x1c-\x1f]"
 
-# Generational suffixes removed from the end of a name (case-sensitive).
-NAME_SUFFIXES = ("Jr", "Jr.", "Sr", "Sr.", "II", "III", "IV")
-
 _SUFFIX_PATTERN = ASCII_SPACE + r"+(Jr\.?|Sr\.?|II|III|IV)$"
 _TRIM_PATTERN = rf"^{ASCII_SPACE}+|{ASCII_SPACE}+$"
 
@@ -65,7 +62,7 @@ def trim_ascii_space(text: Column) -> Column:
 
 
 def strip_name_suffix(text: Column) -> Column:
-    """Trim, then drop one trailing suffix from :data:`NAME_SUFFIXES`."""
+    """Trim, then drop one trailing generation suffix, such as ``Jr.`` or ``III``."""
     return F.regexp_replace(trim_ascii_space(text), _SUFFIX_PATTERN, "")
 
 
@@ -74,17 +71,6 @@ def name_key(name: Column | str) -> Column:
     return F.lower(strip_name_suffix(ascii_fold(name)))
 
 
-def name_key_text(value: str | None) -> str | None:
-    """Plain-Python reference of :func:`name_key`, for checks and tests."""
-    import re
-
-    folded = fold_to_ascii_text(value)
-    if folded is None:
-        return None
-    stripped = folded.strip()
-    return re.sub(r"\s+(Jr\.?|Sr\.?|II|III|IV)$", "", stripped).lower()
-
-
 def _roman_numeral_expansions() -> list[tuple[str, str]]:
     # Compatibility Roman numerals (U+2160-U+217F) and their NFKD letters.
     return [(chr(cp), unicodedata.normalize("NFKD", chr(cp))) for cp in range(0x2160, 0x2180)]

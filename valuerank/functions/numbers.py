@@ -68,8 +68,3 @@ def round_half_even(x: Column | str, places: int) -> Column:
     """
     scale = float(10 ** places)
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
-
-
-def mean_of_two(a: Column | str, b: Column | str) -> Column:
-    """Mean of two columns in one row, as a double."""
-    return (_col(a).cast("double") + _col(b).cast("double")) / F.lit(2.0)

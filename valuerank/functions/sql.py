@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from valuerank.functions.names import name_key_sql
 
-__all__ = ["name_key_sql", "divide_sql", "mid_rank_sql", "round_sql", "first_row_order_sql",
+__all__ = ["name_key_sql", "divide_sql", "mid_rank_sql", "round_sql",
            "currency_sql", "percentile_sql", "percentile_label_sql", "rank_label_sql"]
 
 
@@ -42,12 +42,6 @@ def round_sql(x: str, places: int) -> str:
             f"ELSE round_even(({x}) * {scale}.0, 0) / {scale}.0 END)")
 
 
-def first_row_order_sql() -> str:
-    """Order of a name's rows: best overall rank, then player id, salary, minutes; nulls last."""
-    return ("overall_value_rank ASC NULLS LAST, player_id ASC NULLS LAST, "
-            "salary ASC NULLS LAST, min ASC NULLS LAST")
-
-
 def currency_sql(x: str) -> str:
     """``$1,234,568``: whole dollars, half to even, comma thousands."""
     return f"('$' || format('{{:,.0f}}', round_even(({x})::DOUBLE, 0)))"

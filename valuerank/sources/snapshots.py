@@ -42,10 +42,11 @@ def add_audit_columns(df: DataFrame, loaded_at: dt.datetime, id_offset: int = 0)
     """Stamp rows with a unique ``id`` and the load time ``updated_at``.
 
     Ids come from ``monotonically_increasing_id`` (unique across partitions,
-    no shuffle) shifted by ``id_offset``.
+    no shuffle) shifted by ``id_offset``. The load time is stored as given,
+    whatever the time zones of the process and the session.
     """
     ids = (F.monotonically_increasing_id() + F.lit(int(id_offset))).alias("id")
-    stamp = F.lit(loaded_at).cast("timestamp_ntz").alias("updated_at")
+    stamp = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("updated_at")
     return df.select(ids, *df.columns, stamp)
 
 
