@@ -22,11 +22,10 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from valuerank.llm.pieces import distinct_pieces
-from valuerank.llm.text import text_blocks
+from valuerank.llm.pieces import PieceMemory
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Pieces, and pairs of tokens, that a worker remembers before it starts afresh.
+#: Pairs of tokens that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
 
@@ -109,23 +108,8 @@ def load_ranks(path: str) -> BytePairs:
 
 
 @lru_cache(maxsize=2)
-def _remembered(path: str) -> list[dict[int, list[int]]]:
-    """Ids by the hash of their piece: the pieces met lately, and those before them."""
-    return [{}, {}]
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[list[int]]]]:
-    """(rows, ids, texts): the ids of a block's different pieces, and the pieces of each text."""
-    coder, memory = load_ranks(path), _remembered(path)
-    for rows, data, offsets in text_blocks(batches):
-        pieces, hashes, places, bounds = distinct_pieces(data, offsets)
-        keys, (known, older) = hashes.tolist(), memory
-        ids = [known.get(k) or older.get(k) or coder.encode(p) for k, p in zip(keys, pieces)]
-        known.update(zip(keys, ids))
-        if 2 * len(known) > REMEMBERED:
-            memory[:] = {}, known
-        order, cuts = places.tolist(), bounds.tolist()
-        yield rows, ids, [order[a:b] for a, b in zip(cuts, cuts[1:])]
+def _memory(path: str) -> PieceMemory:
+    return PieceMemory(load_ranks(path).encode)
 
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
@@ -136,10 +120,10 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     as empty and has no ids.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, texts in _encoded(batches, path):
+        for rows, ids, texts in _memory(path).encode(batches):
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([list(chain.from_iterable(map(ids.__getitem__, t))) for t in texts],
-                                          pa.list_(pa.int32()))], ["doc_id", "ids"])
+                [rows.column(0), pa.array([list(chain.from_iterable(map(ids.__getitem__, t))) for t in texts], pa.list_(pa.int32()))],
+                ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -165,7 +149,7 @@ def fingerprint_encodings(docs: DataFrame, path: str) -> DataFrame:
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = load_ranks(path).decode
-        for rows, ids, texts in _encoded(batches, path):
+        for rows, ids, texts in _memory(path).encode(batches):
             sizes, written, decoded = list(map(len, ids)), [",".join(map(str, x)) for x in ids], list(map(decode, ids))
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array([sum(map(sizes.__getitem__, t)) for t in texts], pa.int64()),

@@ -13,12 +13,17 @@ pieces to a tokenizer once and tells where they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
-from valuerank.llm.text import word_hashes
+from valuerank.llm.text import text_blocks, word_hashes
+
+#: Pieces whose ids a worker remembers.
+REMEMBERED = 500_000
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 
@@ -83,3 +88,25 @@ def distinct_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes],
     hashes, first, places = np.unique(word_hashes(data, begin, end), return_index=True, return_inverse=True)
     raw = data.tobytes()
     return [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())], hashes, places, bounds
+
+
+class PieceMemory:
+    """Encodes blocks of texts by ``encode``, which gives the ids of one piece, and remembers frequent pieces."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        self._encode = encode
+        #: Ids by the hash of their piece: the pieces met lately, and those met before them.
+        self._lately: dict[int, list[int]] = {}
+        self._before: dict[int, list[int]] = {}
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[list[int]]]]:
+        """(rows, ids, texts): the ids of a block's different pieces, and which of these make up each text."""
+        for rows, data, offsets in text_blocks(batches):
+            pieces, hashes, places, bounds = distinct_pieces(data, offsets)
+            keys, lately, before = hashes.tolist(), self._lately.get, self._before.get
+            ids = [lately(k) or before(k) or self._encode(p) for k, p in zip(keys, pieces)]
+            self._lately.update(zip(keys, ids))
+            if 2 * len(self._lately) > REMEMBERED:
+                self._lately, self._before = {}, self._lately
+            order, cuts = places.tolist(), bounds.tolist()
+            yield rows, ids, [order[a:b] for a, b in zip(cuts, cuts[1:])]
