@@ -127,6 +127,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that score below ``THRESHOLD``, with all their columns; texts stay in their task."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            yield rows.filter(pa.array(model.score(data, offsets) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: a quarter, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
