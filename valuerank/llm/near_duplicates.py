@@ -75,7 +75,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
 
 
-def _groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Runs of rows that are equal in the first ``keys`` columns, across batches."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -104,7 +104,7 @@ def _proposer(least_equal: int, partners: int):
             return pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in out], pa.int64()),
                                                "b": pa.array([p[1] for p in out], pa.int64())})
 
-        for rows in _groups_of(batches, 2):
+        for rows in groups_of(batches, 2):
             if rows.num_rows < 2:
                 continue
             node, group = rows.column("node").to_numpy(), rows.column("component").to_numpy()
