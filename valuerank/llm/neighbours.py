@@ -21,11 +21,11 @@ from valuerank.llm.near_duplicates import groups_of
 from valuerank.session import ensure_checkpoint_dir
 
 #: Neighbours of a node in the graph.
-DEGREE = 16
+DEGREE = 24
 #: Divisions into blocks, rows in a block, and rounds of introductions.
-DIVISIONS, BLOCK_ROWS, ROUNDS = 4, 1024, 2
+DIVISIONS, BLOCK_ROWS, ROUNDS = 8, 1024, 4
 #: Nodes that a query keeps in view, nodes whose neighbours it sees in a step, and steps at most.
-VIEW, LOOKS, STEPS = 32, 12, 8
+VIEW, LOOKS, STEPS = 256, 64, 8
 #: Nodes that every query is compared with to find where to begin.
 ENTRIES = 1024
 EDGES = "node long, near long, likeness double"
