@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.llm.components import components
-from valuerank.llm.superminhash import SLOTS, band_keys, signatures
+from valuerank.llm.superminhash import BAND_ROWS, BANDS, SLOTS, band_keys, signatures
 from valuerank.llm.text import find_words, lower_ascii, range_hashes, text_blocks, window_hashes, word_hashes
 from valuerank.session import ensure_checkpoint_dir
 
@@ -115,7 +115,10 @@ def _proposer(least_equal: int, partners: int):
             if not partners:
                 first = int(node.argmin())
                 equal = np.count_nonzero(marks == marks[first], axis=1)
-                pairs.update((int(node[first]), int(node[i])) for i in np.flatnonzero(equal >= least_equal).tolist() if i != first)
+                # Copies meet their first node in many buckets; the lowest band that they share reports them.
+                same = (marks == marks[first])[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                fresh = ~same[:, :same.all(axis=0).argmax()].any(axis=1) & (equal >= least_equal)
+                pairs.update((int(node[first]), int(node[i])) for i in np.flatnonzero(fresh).tolist() if i != first)
                 continue
             # Whoever is in the largest group is met by the others' searches.
             seekers = group != kinds[members.argmax()] if members.max() > 1 else np.ones(len(node), bool)
