@@ -33,7 +33,7 @@ from valuerank.llm.text import find_words, lower_ascii, range_hashes, text_block
 from valuerank.session import ensure_checkpoint_dir
 
 #: Members of a bucket that are compared with one another in a round.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 #: Partners proposed for a node in its block, times the number of the round.
 PARTNERS = 4
 #: Signatures must agree on so much less than the similarity asked for: over three standard errors.
