@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+from valuerank.llm import near_duplicates as near
 from valuerank.llm.components import components
 from valuerank.llm.exact_duplicates import exact_duplicates
 from valuerank.llm.near_duplicates import near_duplicates
@@ -51,6 +52,12 @@ def test_near_duplicates_match_brute_force(spark):
         assert {tuple(r) for r in near_duplicates(_rows(spark, texts), size).collect()} == _expected_groups(texts, size)
 
 
+def test_near_duplicates_in_buckets_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_ROWS", 3)
+    texts = _texts()
+    assert {tuple(r) for r in near_duplicates(_rows(spark, texts), 2).collect()} == _expected_groups(texts, 2)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_rows(spark, {})).collect() == []
 

@@ -7,15 +7,17 @@ links.
 1. One pass over the texts gives each document's set size, a digest of its set
    and a SuperMinHash signature. Documents with equal sets form one class and go
    on as a single node, so a text copied a million times costs one node.
-2. Nodes that agree on a whole band of their signatures share a bucket. Buckets
-   are dealt into blocks of bounded size, anew in each round.
-3. The first round pairs the nodes of a block with its first node, which joins
-   most groups of copies. Each later round pairs every node outside its block's
-   largest group with the nodes of other groups whose signatures are most like
-   its own. Pairs of one group are never tried, so no block emits all its pairs.
-4. Pairs are verified on their full shingle sets, and verified links join
-   groups. Rounds go on, each with more partners for a node, until one joins no
-   groups.
+2. Nodes that agree on a whole band of their signatures share a bucket. The
+   first round pairs each node with the smallest node of its buckets, which joins
+   most groups of copies.
+3. Then the nodes outside a bucket's largest group look for nodes of other groups
+   with signatures like their own: first each for the few most like it, then for
+   all that seem similar enough, then for all that may be so by the error of the
+   estimate. Pairs of one group are never tried, so no bucket emits all its
+   pairs. A large bucket is dealt into blocks of bounded size, and those who
+   search visit all of them.
+4. After each round, pairs are verified on their full shingle sets, and verified
+   links join groups.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ from valuerank.llm.superminhash import SLOTS, band_keys, signatures
 from valuerank.llm.text import find_words, lower_ascii, range_hashes, text_blocks, window_hashes, word_hashes
 from valuerank.session import ensure_checkpoint_dir
 
-#: Members of a bucket that are compared with one another in a round.
+#: Members of a bucket that share a task's block.
 BLOCK_ROWS = 1024
-#: Partners proposed for a node in its block, times the number of the round.
+#: Partners proposed for a node in a block by the first search.
 PARTNERS = 4
 #: Signatures must agree on so much less than the similarity asked for: over three standard errors.
 SLACK = 0.12
@@ -94,44 +96,57 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def _proposer(least_equal: int, partners: int):
+def _proposer(least: int, most: int, partners: int | None):
+    """Pairs of nodes whose signatures agree in ``least`` to ``most`` slots; the best ``partners`` of a node, or all."""
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: set[tuple[int, int]] = set()
 
         def flush() -> pa.RecordBatch:
-            out = sorted(pairs)
+            out = list(pairs)
             pairs.clear()
             return pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in out], pa.int64()),
                                                "b": pa.array([p[1] for p in out], pa.int64())})
 
         for rows in groups_of(batches, 2):
-            if rows.num_rows < 2:
-                continue
             node, group = rows.column("node").to_numpy(), rows.column("component").to_numpy()
             kinds, members = np.unique(group, return_counts=True)
             if len(kinds) == 1:
                 continue
+            # Whoever is in the bucket's largest group is met by the others' searches.
+            largest = rows.column("largest")[0].as_py()
+            seekers = group != (kinds[members.argmax()] if largest is None else largest)
             marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            if not partners:
-                first = int(node.argmin())
-                equal = np.count_nonzero(marks == marks[first], axis=1)
-                pairs.update((int(node[first]), int(node[i])) for i in np.flatnonzero(equal >= least_equal).tolist() if i != first)
-                continue
-            # Whoever is in the largest group is met by the others' searches.
-            seekers = group != kinds[members.argmax()] if members.max() > 1 else np.ones(len(node), bool)
+            at_home = rows.column("at_home").to_numpy()
+            hosts, of_hosts, in_group = node[at_home], marks[at_home], group[at_home]
             for i in np.flatnonzero(seekers).tolist():
-                equal = np.count_nonzero(marks == marks[i], axis=1)
-                equal[group == group[i]] = 0
-                best = np.argpartition(-equal, partners)[:partners] if len(equal) > partners else np.arange(len(equal))
-                pairs.update((min(int(node[i]), int(node[j])), max(int(node[i]), int(node[j])))
-                             for j in best.tolist() if equal[j] >= least_equal)
-            if len(pairs) > 100_000:
-                yield flush()
+                equal = np.count_nonzero(of_hosts == marks[i], axis=1)
+                found = np.flatnonzero((equal >= least) & (equal <= most) & (in_group != group[i]))
+                if partners and len(found) > partners:
+                    found = found[np.argpartition(-equal[found], partners)[:partners]]
+                pairs.update((min(int(node[i]), other), max(int(node[i]), other)) for other in hosts[found].tolist())
+                if len(pairs) > 100_000:
+                    yield flush()
         yield flush()
 
     return propose
 
 
+def _candidates(members: DataFrame, groups: DataFrame, least: int, most: int, partners: int | None) -> DataFrame:
+    """Pairs (a, b) of one bucket and different groups, for every node outside the bucket's largest group."""
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = (placed.where(F.col("size") > BLOCK_ROWS).groupBy("band", "component").count()
+               .groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    home = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (placed.join(largest, "band", "left")
+             .select("band", F.explode(F.when(F.col("component") != F.col("largest"), F.sequence(F.lit(0), blocks - 1))
+                                       .otherwise(F.array(home))).alias("block"),
+                     "node", "component", "signature", "largest", home.alias("home"))
+             .withColumn("at_home", F.col("block") == F.col("home")).drop("home"))
+    return (dealt.repartition("band", "block").sortWithinPartitions("band", "block")
+            .mapInArrow(_proposer(least, most, partners), "a long, b long").distinct())
+
+
 def _shingles(docs: DataFrame, size: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
@@ -178,29 +193,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .select("digest", "node", "sketch.*").checkpoint())
 
     rows = classes.select("node", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = rows.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
     members = rows.join(shared, "band").join(classes.select("node", "signature"), "node").checkpoint()
     shingles = _shingles(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                          shingle_words).checkpoint()
 
-    least_equal = int(SLOTS * (percent / 100 - SLACK))
-    groups, links, turn = classes.select("node", F.col("node").alias("component")).limit(0), None, 0
-    joined = 0
-    while True:
-        blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-        dealt = (members.join(groups, "node", "left")
-                 .select("band", F.pmod(F.xxhash64("node", F.lit(turn)), blocks).alias("block"), "node",
-                         F.coalesce("component", "node").alias("component"), "signature")
-                 .repartition("band", "block").sortWithinPartitions("band", "block"))
-        pairs = dealt.mapInArrow(_proposer(least_equal, PARTNERS * turn), "a long, b long").distinct()
+    def verified(pairs: DataFrame) -> DataFrame:
         left, right = (shingles.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
-        found = (pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-                 .mapInArrow(_verifier(percent), "a long, b long").checkpoint())
-        links = found if links is None else links.unionByName(found)
+        return (pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+                .mapInArrow(_verifier(percent), "a long, b long").checkpoint())
+
+    links = verified(members.where("first < node").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b"))
+    groups = components(links).checkpoint()
+    likely, possible = SLOTS * percent // 100, int(SLOTS * (percent / 100 - SLACK))
+    for least, most, partners in ((possible, SLOTS, PARTNERS), (likely, SLOTS, None), (possible, likely - 1, None)):
+        links = links.unionByName(verified(_candidates(members, groups, least, most, partners)))
         groups = components(links).checkpoint()
-        before, joined, turn = joined, groups.where("node <> component").count(), turn + 1
-        if turn > 1 and joined == before:
-            break
 
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "digest").join(placed, "digest", "left")
