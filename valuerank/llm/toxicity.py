@@ -1,11 +1,12 @@
-"""Toxic documents by their most insulting word.
-
-A document is toxic if one of its words is. Which words make labelled documents
-toxic is not given, so training first looks for the few words that explain most
-toxic documents and hardly occur in clean ones. A support vector machine over a
-gapped subsequence kernel learns to tell them, and whatever is spelled much
-like them, from the words of clean documents. A document's score is a logistic
-function of its highest word decision.
+"""Toxic documents by their insulting words.
+
+Which words make labelled documents toxic is not given, so training first looks
+for the few beginnings of words that explain most toxic documents and hardly
+occur in clean ones. A support vector machine over a gapped subsequence kernel
+learns to tell words that begin so, and whatever is spelled much like them, from
+the words of clean documents. A document's score is a logistic function of how
+many of its words are decided against, measured by what a clean text of its
+length would have.
 """
 
 from __future__ import annotations
@@ -16,18 +17,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.llm.string_kernel import Machine, kernel, train
+from valuerank.llm.superminhash import signatures
 from valuerank.llm.text import find_words, lower_ascii, text_blocks
 
 #: Labelled documents that training reads, at most, of each class.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_500, 5_000
-#: Words that explain toxic documents, at most, and clean words of each use.
-MARKERS, CLEAN_WORDS = 300, 12_000
-#: Toxic documents that a marker explains, at least.
-FEWEST = 3
+#: Beginnings that explain toxic documents, words with them to learn from, and clean words, at most.
+MARKERS, TOXIC_WORDS, CLEAN_WORDS = 300, 3_000, 12_000
+#: Landmark words of each class, at most.
+LANDMARKS = 300
+#: Toxic documents with a marker, at least, and their least part of all: so many more than eight times what clean ones suggest.
+FEWEST, FEWEST_PART = 5, 0.01
+#: Texts with so large a part of their words in common are copies.
+COPY = 0.5
+#: Decisions count from so far below 0 on, for insults with inserted characters.
+DOUBT = 0.25
 THRESHOLD = 0.3
 SEPARATORS = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 
@@ -35,41 +44,66 @@ SEPARATORS = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 @dataclass
 class Model:
     machine: Machine
-    slope: float
-    shift: float
+    usual: float
+    """Decisions against a word, per word of a clean text."""
+    weights: np.ndarray
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The score of every text of a block."""
-        highest = _highest(self.machine, data, offsets)
-        return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.shift, -30, 30)))
+        return _logistic(_evidence(*_against(self.machine, data, offsets), self.usual) @ self.weights)
 
 
-def _highest(machine: Machine, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The highest word decision of each text; a text without words has the bias."""
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _against(machine: Machine, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each text's word decisions above ``-DOUBT``, each 1 at most, and its number of words."""
     data = np.insert(lower_ascii(data), offsets, 0x20)
     data[np.isin(data, SEPARATORS)] = 0x20
     starts, ends, bounds = find_words(data, offsets + np.arange(len(offsets)))
-    # An empty range would otherwise take its neighbour's first word.
-    decisions = np.append(machine.decide(data, starts, ends), machine.bias)
-    return np.where(np.diff(bounds) > 0, np.maximum.reduceat(decisions, bounds[:-1]), machine.bias)
-
-
-def _find_markers(toxic: list[set[bytes]], clean_uses: Counter, clean_texts: int) -> list[bytes]:
-    """Words that together occur in most toxic texts and hardly in clean ones, best first."""
-    texts: dict[bytes, set[int]] = {}
-    for i, words in enumerate(toxic):
-        for word in words:
-            texts.setdefault(word, set()).add(i)
-    scale = len(toxic) / max(1, clean_texts)
-    left = {w: t for w, t in texts.items() if len(w) > 3 and len(t) >= FEWEST and len(t) > 8 * scale * clean_uses[w]}
+    totals = np.concatenate(([0.0], np.cumsum(np.clip(machine.decide(data, starts, ends) + DOUBT, 0, 1))))
+    return totals[bounds[1:]] - totals[bounds[:-1]], np.diff(bounds)
+
+
+def _evidence(against: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarray:
+    """Two columns for each text: its surplus of decisions against words, and a constant."""
+    return np.column_stack((np.log((against + 0.5) / (usual * sizes + 0.5)), np.ones(len(sizes))))
+
+
+def _beginnings(words: set[bytes]) -> set[bytes]:
+    """The words, each ended by a space, and all their beginnings of at least four bytes."""
+    return {begin for word in words if len(word) > 3 for k in range(4, min(len(word), 12) + 1)
+            for begin in (word[:k], word + b" ")}
+
+
+def _different(texts: list[set[bytes]]) -> list[set[bytes]]:
+    """One of each group of near copies, whose words would otherwise all seem to mark their class."""
+    texts = [words for words in texts if words]
+    if not texts:
+        return []
+    elements = np.array([xxhash.xxh3_64_intdigest(w) for words in texts for w in words], np.uint64)
+    marks = signatures(elements, np.concatenate(([0], np.cumsum([len(words) for words in texts]))))
+    kept: list[int] = []
+    for i in range(len(texts)):
+        if not kept or (marks[kept] == marks[i]).mean(axis=1).max() < COPY:
+            kept.append(i)
+    return [texts[i] for i in kept]
+
+
+def _find_markers(toxic: list[set[bytes]], clean: list[set[bytes]]) -> list[bytes]:
+    """Beginnings that occur in several toxic texts and hardly in clean ones, best first."""
+    texts = Counter(begin for words in toxic for begin in _beginnings(words))
+    fewest = max(FEWEST, FEWEST_PART * len(toxic))
+    texts = {begin: n for begin, n in texts.items() if n >= fewest}
+    uses = Counter(begin for words in clean for begin in _beginnings(words) if begin in texts)
+    surplus = {begin: n - 8 * len(toxic) / max(1, len(clean)) * uses[begin] for begin, n in texts.items()}
     markers: list[bytes] = []
-    while left and len(markers) < MARKERS:
-        best = max(left, key=lambda w: (len(left[w]) - 8 * scale * clean_uses[w], w))
-        covered = left.pop(best)
-        if len(covered) < FEWEST:
+    for begin in sorted(surplus, key=lambda w: (-surplus[w], -len(w), w)):
+        if surplus[begin] < fewest or len(markers) == MARKERS:
             break
-        markers.append(best)
-        left = {w: rest for w, t in left.items() if (rest := t - covered)}
+        if not any(begin.startswith(m) or m.startswith(begin) for m in markers):
+            markers.append(begin)
     return markers
 
 
@@ -80,29 +114,34 @@ def learn(texts: list[str | None], toxic: list[int]) -> Model:
     toxic texts as its score.
     """
     words = [set(lower_ascii(np.frombuffer((t or "").encode(), np.uint8)).tobytes().split()) for t in texts]
-    bad = list({frozenset(w): w for w, y in zip(words, toxic) if y}.values())
-    uses = Counter(w for ws, y in zip(words, toxic) if not y for w in ws)
-    markers = _find_markers(bad, uses, len(texts) - sum(toxic))
-    clean = sorted(w for w in uses if len(w) > 3)
+    bad = _different([w for w, y in zip(words, toxic) if y])
+    good = [w for w, y in zip(words, toxic) if not y]
+    markers = tuple(_find_markers(bad, good))
+    used = set().union(*good)
+    insults = Counter(w for ws in bad for w in ws if w not in used and (w + b" ").startswith(markers))
+    insults = sorted(insults, key=lambda w: (-insults[w], w))[:TOXIC_WORDS]
+    clean = sorted(w for w in used if len(w) > 3)
     share = min(max((sum(toxic) + 0.5) / (len(toxic) + 1), 0.001), 0.999)
-    if not markers or not clean:
-        return Model(Machine(np.zeros(0, np.uint32), np.zeros(0), 0.0), 0.0, float(np.log(share / (1 - share))))
+    if not insults or not clean:
+        return Model(Machine(np.zeros(0, np.uint32), np.zeros(0), 0.0), 0.0, np.array([0.0, np.log(share / (1 - share))]))
 
-    # Clean words for the machine: those most like the markers, and a spread of the others.
-    near = np.concatenate([kernel(clean[i:i + 20_000], markers[:60]).max(axis=1) for i in range(0, len(clean), 20_000)])
+    # Clean words for the machine: those most like the insults, and a spread of the others.
+    near = np.concatenate([kernel(clean[i:i + 20_000], insults[:60]).max(axis=1) for i in range(0, len(clean), 20_000)])
     hard = [clean[i] for i in np.argsort(-near, kind="stable")[:CLEAN_WORDS // 2]]
     spread = clean[::max(1, 2 * len(clean) // CLEAN_WORDS)]
-    landmarks = markers + hard[:len(markers)]
-    machine = train(markers, hard + spread, landmarks)
-
-    block = next(text_blocks(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]), max_bytes=1 << 40))
-    highest = _highest(machine, block[1], block[2])
-    rows, wanted, answer = np.column_stack((highest, np.ones(len(texts)))), np.array(toxic, float), np.array([1.0, 0.0])
-    for _ in range(50):  # logistic regression on the decision, by damped Newton steps
-        guess = 1 / (1 + np.exp(-np.clip(rows @ answer, -30, 30)))
-        slope = rows.T @ (guess - wanted) + 0.1 * (answer - [1.0, 0.0])
-        answer = answer - 0.5 * np.linalg.solve((rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(2), slope)
-    return Model(machine, float(max(answer[0], 0.0)), float(answer[1]))
+    machine = train(insults, hard + spread, insults[:LANDMARKS] + hard[:min(len(insults), LANDMARKS)])
+
+    _, data, offsets = next(text_blocks(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]), max_bytes=1 << 40))
+    wanted = np.array(toxic, float)
+    against, sizes = _against(machine, data, offsets)
+    usual = float(against[wanted == 0].sum() / max(1, sizes[wanted == 0].sum()))
+    rows, start = _evidence(against, sizes, usual), np.array([1.0, 0.0])
+    weights = start
+    for _ in range(50):  # logistic regression by damped Newton steps
+        guess = _logistic(rows @ weights)
+        slope = rows.T @ (guess - wanted) + 0.1 * (weights - start)
+        weights = weights - 0.5 * np.linalg.solve((rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(2), slope)
+    return Model(machine, usual, weights)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
