@@ -30,13 +30,13 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 2_500, 5_000
 #: Beginnings that explain toxic documents, words with them to learn from, and clean words, at most.
 MARKERS, TOXIC_WORDS, CLEAN_WORDS = 300, 3_000, 12_000
 #: Landmark words of each class, at most.
-LANDMARKS = 300
+LANDMARKS = 100
 #: Toxic documents with a marker, at least, and their least part of all: so many more than eight times what clean ones suggest.
 FEWEST, FEWEST_PART = 5, 0.01
 #: Texts with so large a part of their words in common are copies.
 COPY = 0.5
-#: Decisions count from so far below 0 on, for insults with inserted characters.
-DOUBT = 0.25
+#: A decision that counts fully; low, as insults with inserted characters hardly pass 0.
+SURE = 0.25
 THRESHOLD = 0.3
 SEPARATORS = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 
@@ -58,11 +58,11 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def _against(machine: Machine, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of each text's word decisions above ``-DOUBT``, each 1 at most, and its number of words."""
+    """The sum of each text's positive word decisions, each 1 from ``SURE`` on, and its number of words."""
     data = np.insert(lower_ascii(data), offsets, 0x20)
     data[np.isin(data, SEPARATORS)] = 0x20
     starts, ends, bounds = find_words(data, offsets + np.arange(len(offsets)))
-    totals = np.concatenate(([0.0], np.cumsum(np.clip(machine.decide(data, starts, ends) + DOUBT, 0, 1))))
+    totals = np.concatenate(([0.0], np.cumsum(np.clip(machine.decide(data, starts, ends) / SURE, 0, 1))))
     return totals[bounds[1:]] - totals[bounds[:-1]], np.diff(bounds)
 
 
@@ -71,10 +71,18 @@ def _evidence(against: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarra
     return np.column_stack((np.log((against + 0.5) / (usual * sizes + 0.5)), np.ones(len(sizes))))
 
 
-def _beginnings(words: set[bytes]) -> set[bytes]:
-    """The words, each ended by a space, and all their beginnings of at least four bytes."""
-    return {begin for word in words if len(word) > 3 for k in range(4, min(len(word), 12) + 1)
-            for begin in (word[:k], word + b" ")}
+def _common_beginnings(texts: list[set[bytes]], fewest: float) -> dict[bytes, int]:
+    """In how many texts each beginning of at least four bytes occurs, if in ``fewest`` or more.
+
+    A word ended by a space counts as a beginning too. A longer beginning is
+    only counted where the one before it is common, which bounds the memory.
+    """
+    found: dict[bytes, int] = {}
+    for size in range(4, 13):
+        uses = Counter(begin for words in texts for begin in {
+            (w + b" ")[:size] for w in words if len(w) > 3 and len(w) + 1 >= size and (size == 4 or w[:size - 1] in found)})
+        found |= {begin: n for begin, n in uses.items() if n >= fewest}
+    return found
 
 
 def _different(texts: list[set[bytes]]) -> list[set[bytes]]:
@@ -93,10 +101,10 @@ def _different(texts: list[set[bytes]]) -> list[set[bytes]]:
 
 def _find_markers(toxic: list[set[bytes]], clean: list[set[bytes]]) -> list[bytes]:
     """Beginnings that occur in several toxic texts and hardly in clean ones, best first."""
-    texts = Counter(begin for words in toxic for begin in _beginnings(words))
     fewest = max(FEWEST, FEWEST_PART * len(toxic))
-    texts = {begin: n for begin, n in texts.items() if n >= fewest}
-    uses = Counter(begin for words in clean for begin in _beginnings(words) if begin in texts)
+    texts = _common_beginnings(toxic, fewest)
+    uses = Counter(begin for words in clean for begin in texts.keys() & {
+        (w + b" ")[:k] for w in words if w[:4] in texts for k in range(4, min(len(w), 11) + 2)})
     surplus = {begin: n - 8 * len(toxic) / max(1, len(clean)) * uses[begin] for begin, n in texts.items()}
     markers: list[bytes] = []
     for begin in sorted(surplus, key=lambda w: (-surplus[w], -len(w), w)):
@@ -113,7 +121,8 @@ def learn(texts: list[str | None], toxic: list[int]) -> Model:
     Without a word that tells the classes apart, every text gets the share of
     toxic texts as its score.
     """
-    words = [set(lower_ascii(np.frombuffer((t or "").encode(), np.uint8)).tobytes().split()) for t in texts]
+    once: dict[bytes, bytes] = {}  # one object for each word, however many texts have it
+    words = [{once.setdefault(w, w) for w in lower_ascii(np.frombuffer((t or "").encode(), np.uint8)).tobytes().split()} for t in texts]
     bad = _different([w for w, y in zip(words, toxic) if y])
     good = [w for w, y in zip(words, toxic) if not y]
     markers = tuple(_find_markers(bad, good))
@@ -131,9 +140,9 @@ def learn(texts: list[str | None], toxic: list[int]) -> Model:
     spread = clean[::max(1, 2 * len(clean) // CLEAN_WORDS)]
     machine = train(insults, hard + spread, insults[:LANDMARKS] + hard[:min(len(insults), LANDMARKS)])
 
-    _, data, offsets = next(text_blocks(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]), max_bytes=1 << 40))
+    blocks = text_blocks(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]))
+    against, sizes = map(np.concatenate, zip(*[_against(machine, data, offsets) for _, data, offsets in blocks]))
     wanted = np.array(toxic, float)
-    against, sizes = _against(machine, data, offsets)
     usual = float(against[wanted == 0].sum() / max(1, sizes[wanted == 0].sum()))
     rows, start = _evidence(against, sizes, usual), np.array([1.0, 0.0])
     weights = start
