@@ -3,9 +3,11 @@
 Equal vectors become one node, so copies cost nothing. Nodes are first compared
 inside small blocks that random hyperplanes put together. The graph then
 improves by the rule that a neighbour's neighbour is likely a neighbour: every
-node introduces its neighbours to one another, in rounds of joins. A query walks
-the graph greedily: it looks at the neighbours of the best nodes it knows until
-these are all looked at.
+node introduces its neighbours to one another, in rounds of joins. The vectors of
+queries are nodes too, so each query has a place in the graph. It walks on from
+there and from some common nodes greedily: it looks at the neighbours of the best
+nodes it knows until these are all looked at. A few links to less near nodes lead
+out of tight groups, whose nearest neighbours are all members.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ DEGREE = 24
 DIVISIONS, BLOCK_ROWS, ROUNDS = 8, 1024, 4
 #: Nodes that a query keeps in view, nodes whose neighbours it sees in a step, and steps at most.
 VIEW, LOOKS, STEPS = 256, 64, 8
-#: Nodes that every query is compared with to find where to begin.
+#: Nodes that every query is compared with, besides its own, to find where to begin.
 ENTRIES = 1024
+#: Places, by nearness in a block, of the nodes that a node keeps a link to; one for each division.
+LINKS = [32, 48, 64, 96, 128, 192, 256, 384]
 EDGES = "node long, near long, likeness double"
 
 
@@ -80,13 +84,26 @@ def _introduce(degree: int):
     return compare
 
 
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One less near node of its block for each node, at the division's place in ``LINKS``."""
+    for rows in groups_of(batches, 2):
+        place = min(LINKS[rows.column("cell")[0].as_py() % DIVISIONS], rows.num_rows - 1)
+        if place:
+            node, unit = rows.column("node").to_numpy(), _unit(rows.column("vector").combine_chunks())
+            far = np.argpartition(-(unit @ unit.T), place, axis=1)[:, place]
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[far])], ["node", "near"])
+
+
 def _best(edges: DataFrame, key: str, value: str, size: int, tie: str) -> DataFrame:
     order = Window.partitionBy(key).orderBy(F.desc(value), tie)
     return edges.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """(node, near, likeness): about ``degree`` of the nearest nodes of each of ``nodes`` (node, vector)."""
+def build_graph(nodes: DataFrame, degree: int = DEGREE) -> tuple[DataFrame, DataFrame]:
+    """About ``degree`` of the nearest nodes of each of ``nodes`` (node, vector), and links to less near ones.
+
+    The first has (node, near, likeness), the second (node, near).
+    """
     size = nodes.count()
     bits = max(0, int(np.ceil(np.log2(max(1, size) / (BLOCK_ROWS / 2)))))
 
@@ -103,9 +120,11 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     cells = nodes.mapInArrow(divide, "node long, cell long").checkpoint()
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     dealt = (cells.join(sizes, "cell").join(nodes, "node")
-             .select("cell", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "vector", F.lit(-2.0).alias("worst")))
+             .select("cell", F.pmod(F.xxhash64("node", "cell"), "blocks").alias("block"), "node", "vector", F.lit(-2.0).alias("worst")))
     compare = lambda members, keys, most: (members.repartition(*keys).sortWithinPartitions(*keys)
                                            .mapInArrow(_introduce(most), EDGES))
+    links = (dealt.repartition("cell", "block").sortWithinPartitions("cell", "block")
+             .mapInArrow(_link, "node long, near long").where("node <> near").checkpoint())
     edges = _best(compare(dealt, ["cell", "block"], degree).dropDuplicates(["node", "near"]), "node", "likeness", degree, "near").checkpoint()
     for _ in range(ROUNDS):
         worst = edges.groupBy("node").agg(F.when(F.count("*") >= degree, F.min("likeness")).otherwise(F.lit(-2.0)).alias("worst"))
@@ -115,7 +134,7 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
                    .select("centre", F.lit(0).alias("part"), "node", "vector", "worst"))
         met = compare(members, ["centre", "part"], degree // 2)
         edges = _best(edges.unionByName(met).dropDuplicates(["node", "near"]), "node", "likeness", degree, "near").checkpoint()
-    return edges
+    return edges, links
 
 
 def _dot(a: str, b: str) -> Column:
@@ -134,22 +153,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ensure_checkpoint_dir(vectors.sparkSession)
     usable = lambda df, copies: df.select("vec_id", "embedding").mapInArrow(
         lambda batches: _distinct_vectors(batches, copies), "vector array<double>, ids array<long>")
-    nodes = (usable(vectors, k + 1).groupBy("vector").agg(F.flatten(F.collect_list("ids")).alias("ids"))
-             .select(F.array_min("ids").alias("node"), "vector", F.sqrt(_dot("vector", "vector")).alias("norm"),
+    places = usable(queries, 1).select("vector", F.array().cast("array<long>").alias("ids"))
+    nodes = (usable(vectors, k + 1).unionByName(places).groupBy("vector").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+             .select(F.coalesce(F.array_min("ids"), F.xxhash64("vector")).alias("node"), "vector", F.sqrt(_dot("vector", "vector")).alias("norm"),
                      F.slice(F.array_sort("ids"), 1, k + 1).alias("ids")).checkpoint())
-    asked = (usable(queries, 1 << 30).select(F.explode("ids").alias("query_id"), F.col("vector").alias("wanted"))
+    asked = (usable(queries, 1 << 30).join(nodes.select("node", "vector"), "vector")
+             .select(F.explode("ids").alias("query_id"), F.col("node").alias("own"), F.col("vector").alias("wanted"))
              .withColumn("length", F.sqrt(_dot("wanted", "wanted"))).checkpoint())
-    edges = build_graph(nodes.select("node", "vector"))
+    edges, links = build_graph(nodes.select("node", "vector"))
     around = _best(edges.select("node", "near", "likeness").unionByName(
         edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "likeness")).dropDuplicates(["node", "near"]),
-        "node", "likeness", 2 * DEGREE, "near").select("node", "near").checkpoint()
+        "node", "likeness", 2 * DEGREE, "near").select("node", "near").unionByName(links).distinct().checkpoint()
 
     def measure(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(nodes.select("node", "vector", "norm"), "node").join(asked, "query_id")
+        return (pairs.join(nodes.select("node", "vector", "norm"), "node").join(asked.drop("own"), "query_id")
                 .select("query_id", "node", (_dot("wanted", "vector") / (F.col("length") * F.col("norm"))).alias("score"), F.lit(False).alias("seen")))
 
     entries = nodes.select("node").orderBy(F.xxhash64("node")).limit(ENTRIES)
-    view = _best(measure(asked.select("query_id").join(F.broadcast(entries))), "query_id", "score", VIEW, "node").checkpoint()
+    begin = asked.select("query_id").join(F.broadcast(entries)).unionByName(
+        asked.select("query_id", F.col("own").alias("node")).join(F.broadcast(entries), "node", "left_anti"))
+    view = _best(measure(begin), "query_id", "score", VIEW, "node").checkpoint()
     for _ in range(STEPS):
         looks = _best(view.where("NOT seen"), "query_id", "score", LOOKS, "node").select("query_id", "node").checkpoint()
         if looks.isEmpty():
