@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from corpus_pipeline import drop_toxic
 from valuerank.llm.toxicity import THRESHOLD, fit, keep_clean, score
 
 # Invented insults, so that the tests hold no real ones.
@@ -37,3 +38,10 @@ def test_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert len({r.score for r in score(docs, fit(docs, labels)).collect()}) == 1
     assert score(docs.limit(0), fit(docs.limit(0), labels)).collect() == []
+
+
+def test_all_documents_stay_where_nothing_is_learnt(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one"), (2, None), (3, "three")], "doc_id long, text string")
+    for name, rows in (("none", []), ("no-insult", [(1, 1), (3, 0)])):
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert sorted(r.doc_id for r in drop_toxic(spark, docs, f"{tmp_path}/{name}").collect()) == [1, 2, 3]

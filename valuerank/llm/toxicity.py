@@ -176,7 +176,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` that score below ``THRESHOLD``, with all their columns; texts stay in their task."""
+    """The rows of ``docs`` that score below ``THRESHOLD``, with all their columns; texts stay in their task.
+
+    All rows stay if the model has learnt nothing that tells toxic texts from clean ones.
+    """
+    if not len(model.machine.codes):
+        return docs
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             yield rows.filter(pa.array(model.score(data, offsets) < THRESHOLD))
