@@ -11,8 +11,10 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from valuerank.llm import language_model
 from valuerank.llm.hidden_markov import HiddenMarkov
-from valuerank.llm.language_model import score_texts
+from valuerank.llm.language_model import score_texts, tokens, train_states
+from valuerank.llm.text import text_blocks
 
 
 def _paths(model, sequence):
@@ -63,3 +65,15 @@ def test_empty_tables(spark):
     rows = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
     assert len(score_texts(rows, F.lit(False)).collect()) == 2
     assert score_texts(rows.limit(0), F.lit(True)).collect() == []
+
+
+def test_states_fit_all_documents_and_not_just_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE", 10)
+    rng = random.Random(8)
+    languages = [[a + b + c for a in "bcdf" for b in "aeiou" for c in end] for end in (["nk", "ss"], ["lo", "ri"], ["xt", "up"])]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(languages[0 if i % 20 else 1 + i // 20 % 2], k=40))) for i in range(800)], "doc_id long, text string")
+    model = train_states(docs)
+    _, kinds, bounds = tokens(*next(text_blocks(docs.toArrow().combine_chunks().to_batches()))[1:])
+    better = HiddenMarkov.from_counts(model.count(kinds, bounds))
+    rise = better.log_likelihood(kinds, bounds).sum() - model.log_likelihood(kinds, bounds).sum()
+    assert rise < 1e-4 * len(kinds)

@@ -60,9 +60,13 @@ class HiddenMarkov:
 
     def count(self, sequence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Expected counts under this model: a row for each symbol, each state's moves, and the starts."""
+        return self.expect(sequence, bounds)[0]
+
+    def expect(self, sequence: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
+        """The expected counts, and the base-10 logarithm of all the sequences' probability."""
         states = len(self.start)
         here = np.empty((len(sequence), states))
-        _, begin, active = self._forward(sequence, bounds, here)
+        logs, begin, active = self._forward(sequence, bounds, here)
         moves, after = np.zeros((states, states)), np.ones((0, states))
         for t in range(int(np.diff(bounds).max(initial=0)) - 1, 0, -1):
             at = begin[:active[t]] + t
@@ -82,4 +86,4 @@ class HiddenMarkov:
             here[first[:len(after)]] *= after
         here[first] /= here[first].sum(axis=1, keepdims=True)
         symbols = np.column_stack([np.bincount(sequence, here[:, k], len(self.symbols)) for k in range(states)])
-        return np.vstack((symbols, moves * self.moves, here[first].sum(axis=0)))
+        return np.vstack((symbols, moves * self.moves, here[first].sum(axis=0))), float(logs.sum())

@@ -4,8 +4,8 @@ Its latent states give kinds of words, and a kind gives its words by how often
 they occur in the training corpus. A word's kind is its ending, so rare and new
 words also tell something about the state. Word counts cover all training
 documents and are looked up by joins, except for the frequent words that a table
-of fixed size holds. The states start from Baum-Welch runs on a small sample; the
-final counts are then gathered over all training documents.
+of fixed size holds. The states start from Baum-Welch runs on a small sample; runs
+over all training documents then go on until these get no likelier.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ KINDS = 4096
 ENDING_BYTES = 3
 #: The end of a text, as a word.
 END = np.uint64(0)
-#: Documents of the sample, and Baum-Welch runs on it and on all documents.
-SAMPLE, SAMPLE_RUNS, RUNS = 1_000, 12, 1
+#: Documents of the sample that gives starting values, and Baum-Welch runs on it.
+SAMPLE, SAMPLE_RUNS = 1_000, 12
+#: Runs over all documents end when a token's mean log probability rises by no more than this.
+LEAST_RISE = 1e-5
 #: Words with at least this part of all tokens are looked up in memory, so there are no more than its inverse.
 FREQUENT = 1 / (1 << 19)
 BLOCK_BYTES = 4 << 20
@@ -64,31 +66,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _gather(docs: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
-    """One Baum-Welch run over all ``docs``: tasks sum expected counts, and their sums are added up."""
+def _gather(docs: DataFrame, model: HiddenMarkov) -> tuple[HiddenMarkov, float]:
+    """One Baum-Welch run over all ``docs``: tasks sum expected counts, and their sums are added up.
+
+    Also gives the mean log probability of a token under the ``model`` before the run.
+    """
     columns = [f"s{k}" for k in range(len(model.start))]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((KINDS + len(columns) + 1, len(columns)))
+        total = np.zeros((KINDS + len(columns) + 2, len(columns)))  # the last row is for the log probability
         for _, data, offsets in text_blocks(batches, max_bytes=BLOCK_BYTES):
             _, kinds, bounds = tokens(data, offsets)
-            total += model.count(kinds, bounds)
+            counts, likelihood = model.expect(kinds, bounds)
+            total[:-1] += counts
+            total[-1, 0] += likelihood
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())], ["row", *columns])
 
     sums = (docs.select("text").mapInArrow(expect, "row int, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values("row"))
-    return HiddenMarkov.from_counts(sums[columns].to_numpy()) if len(sums) else model
+    if not len(sums):
+        return model, 0.0
+    counts = sums[columns].to_numpy()
+    return HiddenMarkov.from_counts(counts[:-1]), float(counts[-1, 0] / max(1.0, counts[:KINDS].sum()))
 
 
 def train_states(docs: DataFrame) -> HiddenMarkov:
-    """Latent states of ``docs``, from a bounded sample first and then from all of them."""
+    """Latent states of ``docs``: a bounded sample gives starting values, all of them the result."""
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).toArrow().sort_by("doc_id")
     model = HiddenMarkov.guess(KINDS, STATES)
     blocks = [tokens(data, offsets)[1:] for _, data, offsets in text_blocks(sample.to_batches(), max_bytes=BLOCK_BYTES)]
     for _ in range(SAMPLE_RUNS if blocks else 0):
         model = HiddenMarkov.from_counts(sum(model.count(*b) for b in blocks))
-    for _ in range(RUNS):
-        model = _gather(docs, model)
+    before, rise = -np.inf, np.inf
+    while rise > LEAST_RISE:
+        model, likelihood = _gather(docs, model)
+        before, rise = likelihood, likelihood - before
     return model
 
 
