@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from valuerank.llm import phrases
 from valuerank.llm.phrases import mine_phrases
 
 SCHEMA = "score string, doc_id long, text string, lang string, piece string"
@@ -37,7 +38,7 @@ def _expected(rows, longest, least, top):
     return sorted(out)
 
 
-def test_phrases_match_counts_of_every_piece(spark):
+def test_phrases_match_counts_of_every_piece(spark, monkeypatch):
     # Made-up texts over few words, so that counts and scores tie often.
     rng = random.Random(11)
     rows = []
@@ -48,6 +49,10 @@ def test_phrases_match_counts_of_every_piece(spark):
     rows += [(None, "en"), ("", None), (" . ,\n", "en"), ("one two three four five six " * 3000, "de")]
     frame = spark.createDataFrame([("clash", 1, t, lang, "clash") for t, lang in rows], SCHEMA)
     for longest, least, top in ((5, 6, 2000), (3, 2, 7)):
+        # The second time, tasks hand words on at once and nothing is broadcast.
+        if top == 7:
+            monkeypatch.setattr(phrases, "HELD_WORDS", 0)
+            monkeypatch.setattr(phrases, "BROADCAST_BYTES", -1)
         found = sorted(tuple(r) for r in mine_phrases(frame, longest, least, top=top).collect())
         assert found == _expected(rows, longest, least, top)
 

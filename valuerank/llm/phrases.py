@@ -6,23 +6,27 @@ them. An occurrence is a row (piece, position, phrase number).
 1. Words are counted, and pairs of neighbouring frequent words are stored in the
    order of the texts.
 2. Occurrences of one length are counted by phrase, and only those of frequent
-   phrases go on (a semi-join). Each is merged with the occurrence that starts one
-   word later in its piece: together they are an occurrence one word longer. That
-   relation is stored, and counted in turn.
+   phrases go on (a semi-join). Sorted by piece and position, the relation is merged
+   with itself one position later: two neighbours are an occurrence one word longer.
+   That relation is stored, and counted in turn.
 3. All parts of a frequent phrase are frequent, so every count that a score needs
    is in the tables of frequent phrases.
 
-Tables of frequent phrases are stored with their sizes. Spark broadcasts them where
-they are small, and otherwise shuffles both sides of a join.
+A table of frequent phrases is broadcast if its measured size allows it; a larger one
+is joined by shuffling both sides.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuerank.llm.text import text_blocks
 from valuerank.session import scratch_path
 
 LONGEST = 5
@@ -31,16 +35,48 @@ LEAST_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
 
+#: Different words that a task counts before it hands them on.
+HELD_WORDS = 500_000
+#: Bytes of a table that is broadcast.
+BROADCAST_BYTES = 32 << 20
+
 _BREAKS = ".,;:!?\x0b\x0c\r"
+_WORDS_ONLY = bytes.maketrans((string.ascii_uppercase + _BREAKS).encode(), (string.ascii_lowercase + " " * len(_BREAKS)).encode())
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the session's shared folder and read back, so that its size is known."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _beside(phrases: DataFrame) -> DataFrame:
+    """``phrases``, to be broadcast if it is small."""
+    size = phrases.agg(F.sum(F.octet_length("phrase") + 64)).first()[0] or 0
+    return F.broadcast(phrases) if size <= BROADCAST_BYTES else phrases
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, a): how often a task's texts have each word; a word can come in several rows."""
+    counts: defaultdict[str, Counter] = defaultdict(Counter)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            words = pa.array(list(found), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), words, pa.array(list(found.values()), pa.int64())],
+                                             ["lang", "phrase", "a"])
+        counts.clear()
+
+    for rows, data, offsets in text_blocks(batches):
+        text, cuts = data.tobytes().translate(_WORDS_ONLY), offsets.tolist()
+        for lang, a, b in zip(rows.column(0).to_pylist(), cuts, cuts[1:]):
+            counts[lang].update(text[a:b].split())
+        if sum(map(len, counts.values())) > HELD_WORDS:
+            yield from counted()
+    yield from counted()
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     """(lang, piece, words) of every piece that has words."""
     text = F.translate("text", string.ascii_uppercase + _BREAKS + "\t", string.ascii_lowercase + "\n" * len(_BREAKS) + " ")
@@ -54,6 +90,7 @@ def _neighbours(pieces: DataFrame, words: DataFrame) -> DataFrame:
     """(piece, position, left, right): the numbers of neighbouring frequent words, in the order of the texts."""
     pairs = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("a"), F.slice("words", 2, F.size("words") - 1).alias("b"))
     rows = pieces.where(F.size("words") > 1).select("lang", "piece", F.posexplode(pairs).alias("position", "pair"))
+    words = _beside(words)
     left = words.select("lang", F.col("phrase").alias("a"), F.col("id").alias("left"))
     right = words.select("lang", F.col("phrase").alias("b"), F.col("id").alias("right"))
     return (rows.select("lang", "piece", "position", "pair.a", "pair.b")
@@ -70,11 +107,13 @@ def _frequent(occurrences: DataFrame, shorter: DataFrame, least: int) -> DataFra
 
 
 def _longer(occurrences: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Occurrences one word longer: frequent ones merged with those that start at the next position of their piece."""
-    kept = occurrences.join(phrases.select("left", "right", "id"), ["left", "right"])
-    first = kept.select("piece", "position", F.col("id").alias("left"))
-    second = kept.select("piece", (F.col("position") - 1).alias("position"), F.col("id").alias("right"))
-    return first.join(second, ["piece", "position"])
+    """Occurrences one word longer: frequent ones that follow each other in a piece."""
+    kept = (occurrences.join(_beside(phrases).select("left", "right", "id"), ["left", "right"])
+            .select("piece", "position", F.col("id").alias("left")))
+    order = Window.partitionBy("piece").orderBy("position")
+    following = F.lead(F.struct("position", "left")).over(order)
+    return (kept.withColumn("next", following).where("next.position = position + 1")
+            .select("piece", "position", "left", F.col("next.left").alias("right")))
 
 
 def _uncovered(phrases: DataFrame, longer: DataFrame | None, percent: int) -> DataFrame:
@@ -119,7 +158,9 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     larger ``a``, then to the phrase that comes first in byte order.
     """
     pieces = _pieces(docs)
-    words = _stored(pieces.select("lang", F.explode("words").alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("a")), "words")
+    words = _stored(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+                    .mapInArrow(_count_words, "lang string, phrase string, a long")
+                    .groupBy("lang", "phrase").agg(F.sum("a").alias("a")), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     phrases = _stored(words.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id()), "phrases-1")
     occurrences = _neighbours(pieces, phrases)
