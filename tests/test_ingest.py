@@ -76,7 +76,7 @@ def test_copies_collapse_before_the_shuffle(spark):
     out = latest_pages(pages, ("per_game",))
     assert [(r["page_id"], r["html"]) for r in out.collect()] == [(7, page)]
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "partial_first(html" in plan
+    assert "partial_max_by(struct(page_id" in plan and plan.count("partial_max_by(") == plan.count("Scan ExistingRDD")
 
 
 def test_commented_advanced_table_is_missing(spark):

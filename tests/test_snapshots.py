@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import time
 import datetime as dt
+import os
 import tempfile
+import time
 
 import pytest
-
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from valuerank.sources.snapshots import RejectedLoad, SnapshotStore
 
@@ -44,6 +45,7 @@ def test_null_name_is_rejected_and_old_snapshot_stays(spark):
     with pytest.raises(RejectedLoad):
         store.replace("t", bad, loaded_at=LOADED, name_column="player")
     assert store.current_path("t") == before
+    assert len(os.listdir(f"{store.root}/t")) == 1  # No file of the refused load was written.
     assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2]
 
 
@@ -68,30 +70,6 @@ def test_missing_table_raises(spark):
         _store(spark).read("nothing")
 
 
-def test_ingest_refresh_replaces_all_six_tables(spark, small_dir):
-    from valuerank.plans import ingest as ig
-    from valuerank.plans.refresh import ingest_refresh
-    from valuerank.sources.tables import RAW_TABLES, StoredTables
-
-    pages = StoredTables(spark, small_dir).pages()
-    store = _store(spark)
-    counts = {r["table_name"]: r["rows"]
-              for r in ingest_refresh(pages, store, loaded_at=LOADED).collect()}
-    assert set(counts) == set(RAW_TABLES)
-    expected = {
-        "advanced_stats": ig.ingest_advanced(pages).count(),
-        "salaries": ig.ingest_salaries(pages).count(),
-        "minutes_played": ig.ingest_minutes(pages).count(),
-    }
-    for table, n in expected.items():
-        assert counts[table] == n
-    for table in RAW_TABLES:
-        stored = store.read(table)
-        assert stored.count() == counts[table]
-        assert {r["updated_at"] for r in stored.select("updated_at").distinct().collect()} <= {
-            LOADED}
-
-
 def test_load_time_is_stored_as_given_in_any_time_zone(spark, monkeypatch):
     from valuerank.sources.snapshots import add_audit_columns
 
@@ -103,3 +81,33 @@ def test_load_time_is_stored_as_given_in_any_time_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_several_tables_switch_together_or_not_at_all(spark):
+    store = _store(spark)
+    assert store.replace_all({"a": _load(spark, [1]), "b": _load(spark, [1, 2])}) == {"a": 1, "b": 2}
+    written = store.write({"a": _load(spark, [3]), "b": _load(spark, [4])})
+    assert [store.read(t).count() for t in "ab"] == [1, 2]  # Written, but not published.
+    bad = spark.createDataFrame([(5, None)], "k int, player string")
+    with pytest.raises(RejectedLoad):
+        store.replace_all({"a": _load(spark, [5]), "b": bad}, name_columns={"b": "player"})
+    assert [store.read(t).count() for t in "ab"] == [1, 2]
+    store.publish(written)
+    assert [store.read(t).first().k for t in "ab"] == [3, 4]
+
+
+def test_declared_types_hold_for_every_load(spark):
+    store = _store(spark)
+    declared = StructType.fromDDL("id long, k long, player string, x double, updated_at timestamp_ntz")
+    assert store.create({"t": declared}, {"t": "player"}) == ["t"]
+    assert store.read("t").schema == declared and store.read("t").count() == 0
+    # Whole numbers convert, whatever the order of columns.
+    store.replace("t", spark.createDataFrame([(1, "p", 2)], "x int, player string, k int"))
+    assert store.create({"t": declared}) == [] and store.read("t").schema == declared
+    assert store.read("t").drop("id", "updated_at").first() == (2, "p", 1.0)
+    for load in ("text string, player string, k int", "x string, player string, k int"):
+        with pytest.raises(RejectedLoad):
+            store.replace("t", spark.createDataFrame([("1", "p", 2)], load))
+    with pytest.raises(RejectedLoad):
+        store.replace("t", spark.createDataFrame([(1, None, 2)], "x int, player string, k int"))
+    assert store.read("t").count() == 1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from valuerank.plans.ingest import ingest_advanced
 from valuerank.sources.tables import StoredTables
-from valuerank.streaming.pages_stream import run_page_stream
+from valuerank.streaming.pages_stream import page_stream_ingest_job, run_page_stream
 
 
 def _land(pages, folder, parts, which):
@@ -47,3 +47,11 @@ def test_stream_equals_batch_after_restart(spark, small_dir):
     again = run_page_stream(spark, landing, state, file_glob="*.parquet",
                             max_files_per_trigger=1)
     assert_same_rows(spark_rows(again), spark_rows(ingest_advanced(pages)))
+
+
+def test_stream_reads_a_table_of_one_file_or_many(spark, small_dir):
+    expected = spark_rows(ingest_advanced(StoredTables(spark, small_dir).pages()))
+    folder = tempfile.mkdtemp(prefix="valuerank-tables-")
+    StoredTables(spark, small_dir).pages().repartition(3).write.parquet(f"{folder}/stat_pages.parquet")
+    for root in (small_dir, folder):
+        assert_same_rows(spark_rows(page_stream_ingest_job(spark, root)), expected)

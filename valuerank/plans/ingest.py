@@ -5,6 +5,9 @@ repeated header rows, applies the traded-player rule per league-season
 (a league-season's pages count together) and types the numbers. Extracted
 rows are pinned with a checkpoint before the traded-player rule reads them
 twice, so every page is parsed once.
+
+The jobs at the end also store what they extract: they replace their tables, and
+the list of pages that lack theirs, in the store of the folder they read.
 """
 
 from __future__ import annotations
@@ -20,20 +23,41 @@ from valuerank.operators.cleaning import (
     has_column,
     prefer_total_rows,
 )
-from valuerank.session import ensure_checkpoint_dir
+from valuerank.session import ensure_checkpoint_dir, in_parallel, store_path
 from valuerank.sources.pages import (
     advanced_page_rows,
     header_table_rows,
     page_scan,
     pages_missing_table,
+    read_advanced_pages,
+    read_header_pages,
+    table_rows,
+)
+from valuerank.sources.snapshots import SnapshotStore
+from valuerank.sources.tables import (
+    ADVANCED,
+    BOX_MODES,
+    BOX_TABLES,
+    LEAGUE_SEASON,
+    MINUTES,
+    MISSING_PAGES,
+    NAME_COLUMN,
+    RAW_TABLES,
+    SALARIES,
+    StoredTables,
+    business_columns,
+    create_tables,
 )
-from valuerank.sources.tables import BOX_MODES, LEAGUE_SEASON, StoredTables
 
 LS = list(LEAGUE_SEASON)
 
 # Page kind read for each box-stat mode.
 MODE_PAGE_KIND = {"per_game": "per_game", "per_36": "per_minute", "per_100": "per_poss"}
 
+# Page kind that each raw table is loaded from.
+TABLE_PAGE_KIND = {ADVANCED: "advanced", SALARIES: "contracts", MINUTES: "per_game",
+                   **{table: MODE_PAGE_KIND[mode] for mode, table in BOX_TABLES.items()}}
+
 ADVANCED_COLUMNS = ["league", "season", "player", "player_id", "bpm", "vorp", "per", "ws"]
 SALARY_COLUMNS = ["league", "season", "player", "salary"]
 MINUTES_COLUMNS = ["league", "season", "player_name", "min"]
@@ -98,7 +122,7 @@ def ingest_minutes(pages: DataFrame) -> DataFrame:
     return clean_minutes(_pin(header_table_rows(pages, ("per_game",))))
 
 
-def clean_box_stats(rows: DataFrame, mode: str) -> DataFrame:
+def clean_box_stats(rows: DataFrame, mode: str, in_page_order: bool = False) -> DataFrame:
     """Box-score page rows of one mode to its stored rows (team column ``Tm``, else ``Team``)."""
     if mode not in MODE_PAGE_KIND:
         raise ValueError(f"unknown mode {mode!r}; expected one of {BOX_MODES}")
@@ -106,6 +130,8 @@ def clean_box_stats(rows: DataFrame, mode: str) -> DataFrame:
              .withColumn("player", cell("Player")))
     named = _with_team(drop_header_rows(named, "player"), "Tm", "Team")
     kept = prefer_total_rows(named, "player", "team", LS)
+    if in_page_order:
+        kept = kept.orderBy("page_id", "row_no")
 
     def num(name: str):
         return to_number(cell(name))
@@ -139,12 +165,49 @@ def traded_total_rows(pages: DataFrame) -> DataFrame:
     return kept.select("page_id", "row_no", *LS, "player", "team")
 
 
+def raw_loads(pages: DataFrame, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
+    """New rows of the given raw tables, and the pages that lack their table, from one reading of each page.
+
+    Box-score lines come in the order of their pages, so that row ids rise in it.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    kinds = {TABLE_PAGE_KIND[t] for t in tables}
+    readers = {"advanced": lambda: read_advanced_pages(pages).checkpoint(),
+               "header": lambda: read_header_pages(pages, tuple(sorted(kinds - {"advanced"}))).checkpoint()}
+    wanted = [name for name, used in (("advanced", "advanced" in kinds), ("header", bool(kinds - {"advanced"}))) if used]
+    read = dict(zip(wanted, in_parallel(pages.sparkSession, [readers[name] for name in wanted])))
+    loads = {}
+    for table in tables:
+        rows = table_rows(read["advanced" if table == ADVANCED else "header"])
+        if table == ADVANCED:
+            load = clean_advanced(rows)
+        elif table == SALARIES:
+            load = clean_salaries(rows)
+        elif table == MINUTES:
+            load = clean_minutes(rows)
+        else:
+            mode = next(m for m, t in BOX_TABLES.items() if t == table)
+            load = clean_box_stats(rows, mode, in_page_order=True)
+        loads[table] = load.select(*business_columns(table))
+    missing = [rows.where("NOT found").select("page_id", "kind", *LS) for rows in read.values()]
+    loads[MISSING_PAGES] = missing[0] if len(missing) == 1 else missing[0].unionByName(missing[1])
+    return loads
+
+
 # -- jobs over a folder holding stat_pages ------------------------------------------------------
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return StoredTables(spark, root).pages()
 
 
+def replace_from_pages(spark: SparkSession, root: str, *tables: str) -> SnapshotStore:
+    """Replace raw tables, in the store of folder ``root``, by what its pages hold."""
+    store = SnapshotStore(spark, store_path(spark, root))
+    create_tables(store)
+    store.replace_all(raw_loads(_pages(spark, root), tables), name_columns={t: NAME_COLUMN[t] for t in tables})
+    return store
+
+
 def page_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return page_scan(_pages(spark, root))
 
@@ -166,19 +229,26 @@ def traded_total_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_advanced_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_advanced(_pages(spark, root))
+    """Replace the stored ``advanced_stats`` from pages and return its new rows."""
+    return replace_from_pages(spark, root, ADVANCED).read(ADVANCED).select(*ADVANCED_COLUMNS)
 
 
 def ingest_salaries_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_salaries(_pages(spark, root))
+    """Replace the stored ``salaries`` from pages and return its new rows."""
+    return replace_from_pages(spark, root, SALARIES).read(SALARIES).select(*SALARY_COLUMNS)
 
 
 def ingest_minutes_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_minutes(_pages(spark, root))
+    """Replace the stored ``minutes_played`` from pages and return its new rows."""
+    return replace_from_pages(spark, root, MINUTES).read(MINUTES).select(*MINUTES_COLUMNS)
 
 
 def ingest_box_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_box_stats(_pages(spark, root))
+    """Replace the three stored box-score tables from pages and return their new rows by mode."""
+    store = replace_from_pages(spark, root, *BOX_TABLES.values())
+    per_game, per_36, per_100 = (store.read(table).withColumn("mode", F.lit(mode)).select(*BOX_COLUMNS)
+                                 for mode, table in BOX_TABLES.items())
+    return per_game.unionByName(per_36).unionByName(per_100)
 
 
 # -- reference SQL ------------------------------------------------------------------------------

@@ -19,8 +19,9 @@ from valuerank.operators.ranking import (
     first_row_per_key,
     mid_rank,
 )
-from valuerank.session import ensure_checkpoint_dir
-from valuerank.sources.tables import LEAGUE_SEASON, StoredTables
+from valuerank.session import ensure_checkpoint_dir, store_path
+from valuerank.sources.snapshots import SnapshotStore
+from valuerank.sources.tables import LEAGUE_SEASON, METRICS, StoredTables, business_columns, create_tables
 
 LS = list(LEAGUE_SEASON)
 
@@ -98,16 +99,27 @@ def league_population(advanced: DataFrame, salaries: DataFrame, minutes: DataFra
                         for c in ("joined_rows", "ranked_rows", "ranked_names", "unranked_rows")])
 
 
+def metrics_load(advanced: DataFrame, salaries: DataFrame, minutes: DataFrame, **options) -> DataFrame:
+    """The value metrics with the columns that ``player_metrics`` stores."""
+    return value_metrics(advanced, salaries, minutes, **options).select(*business_columns(METRICS))
+
+
 # -- jobs over a folder of stored tables ------------------------------------------------------
 
-def stored_value_metrics(spark: SparkSession, root: str, **options) -> DataFrame:
+def stored_value_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The value metrics that a refresh stored in ``root``; computed where there are none."""
     t = StoredTables(spark, root)
-    return value_metrics(t.advanced(), t.salaries(), t.minutes(), **options)
+    stored = t.metrics()
+    return stored.select(*METRIC_COLUMNS) if stored is not None else value_metrics(t.advanced(), t.salaries(), t.minutes())
 
 
 def value_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Value metrics over the stored advanced_stats, salaries and minutes_played."""
-    return stored_value_metrics(spark, root)
+    """Replace ``player_metrics``, in the store of folder ``root``, from its three source tables; return the new rows."""
+    t = StoredTables(spark, root)
+    store = SnapshotStore(spark, store_path(spark, root))
+    create_tables(store)
+    store.replace(METRICS, metrics_load(t.advanced(), t.salaries(), t.minutes()))
+    return store.read(METRICS).select(*METRIC_COLUMNS)
 
 
 def best_ranked_rows_job(spark: SparkSession, root: str) -> DataFrame:

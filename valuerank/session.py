@@ -8,11 +8,18 @@ tests) is a private folder chosen.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(master: str = "local[*]", app_name: str = "valuerank",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -78,3 +85,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint root for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/valuerank/{name}-{uuid.uuid4().hex}"
+
+
+def store_path(spark: SparkSession, source: str) -> str:
+    """The folder, under the shared checkpoint root, of the store that jobs over ``source`` write to.
+
+    It is the same for every run over ``source``, so a rerun finds what an
+    earlier run stored.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/valuerank/stores/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def in_parallel(spark: SparkSession, calls: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions from threads so their jobs share the cluster.
+
+    Results come back in order; the first failure is raised after every call
+    has ended, so no write is left running unobserved.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
+        # Threads carry the caller's local properties (job group, scheduler pool).
+        carry = inheritable_thread_target(spark)
+        futures = [pool.submit(carry(call)) for call in calls]
+        wait(futures)
+    return [f.result() for f in futures]

@@ -1,9 +1,8 @@
 """Reading stat tables out of one HTML page (a per-page helper run inside tasks).
 
-Built on the standard library's :class:`html.parser.HTMLParser`, keeping
-only tables: sections (``thead``, ``tbody``, ``tfoot``), rows with their
-classes, and cells with their attributes, descendant text and whether they
-hold a link. Markup inside HTML comments is never parsed, so a commented-out
+A scanner keeps only tables: sections (``thead``, ``tbody``, ``tfoot``), rows
+with their classes, and cells with their attributes, descendant text (that of
+tables inside them too) and whether they hold a link. Markup inside HTML comments is never parsed, so a commented-out
 copy of a table does not count. Cells and rows that are never closed end at
 the next cell, row or section. Entities are decoded in text and attributes.
 
@@ -20,11 +19,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from html import unescape
-from html.parser import HTMLParser
 
-# Largest spans honoured, as in the HTML standard.
+# Columns that a cell may always span, as in the HTML standard; a table with more cells allows as many.
 MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
 
 _SECTIONS = ("thead", "tbody", "tfoot")
 
@@ -56,14 +53,14 @@ class Cell:
             return "span" in self._raw.lower()
         return "colspan" in self._attrs or "rowspan" in self._attrs
 
-    def span(self, name: str, limit: int) -> int:
+    def span(self, name: str) -> int:
         if self._attrs is None and "span" not in self._raw.lower():
             return 1
         try:
             value = int(self.attrs.get(name, "1"))
         except ValueError:
             return 1
-        return min(max(value, 1), limit)
+        return max(value, 1)
 
 
 class Row:
@@ -131,61 +128,6 @@ class Table:
         return self.cell
 
 
-class _TableCollector(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.tables: list[Table] = []
-        self.open: list[Table] = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            t = Table({k: (v if v is not None else "") for k, v in attrs})
-            self.tables.append(t)
-            self.open.append(t)
-            return
-        if not self.open:
-            return
-        t = self.open[-1]
-        if tag in _SECTIONS:
-            t.open_section(tag)
-        elif tag == "tr":
-            classes = next((v or "" for k, v in attrs if k == "class"), "").split()
-            t.open_row(classes)
-        elif tag in ("td", "th"):
-            t.open_cell(tag, {k: (v if v is not None else "") for k, v in attrs})
-        elif tag == "a" and t.cell is not None:
-            t.cell.has_link = True
-
-    def handle_endtag(self, tag):
-        if not self.open:
-            return
-        t = self.open[-1]
-        if tag == "table":
-            t.close_section()
-            self.open.pop()
-        elif tag in _SECTIONS:
-            t.close_section()
-        elif tag == "tr":
-            t.close_row()
-        elif tag in ("td", "th"):
-            t.close_cell()
-
-    def handle_data(self, data):
-        for t in reversed(self.open):
-            if t.cell is not None:
-                t.cell.parts.append(data)
-                return
-            return
-
-
-def parse_tables_stdlib(html: str) -> list[Table]:
-    """Every table outside comments, using :class:`html.parser.HTMLParser`."""
-    collector = _TableCollector()
-    collector.feed(html or "")
-    collector.close()
-    return collector.tables
-
-
 # One pass of a compiled pattern finds comments, raw-text elements, other
 # declarations and tags; the text between them is cell text. Quoted
 # attribute values may contain ``>``.
@@ -212,11 +154,17 @@ def _attrs(raw: str) -> dict[str, str]:
     return out
 
 
+def _add_text(stack: list[Table], text: str) -> None:
+    """Add text to the open cell of the innermost table and to those around it."""
+    for table in stack:
+        if table.cell is not None:
+            table.cell.parts.append(text)
+
+
 def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) -> list[Table]:
     """Every table outside comments, in document order.
 
-    A regex scanner with the same rules as :func:`parse_tables_stdlib`,
-    several times faster on large pages. With ``keep`` (given each table and
+    With ``keep`` (given each table and
     its index), only tables it accepts get their sections, rows and cells;
     the others are tracked for nesting alone, and scanning ends when the
     first accepted table closes, so later tables are not listed.
@@ -230,15 +178,13 @@ def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) ->
     for m in _TOKEN.finditer(html):
         raw_tag, slash, tag, raw = m.group(1, 2, 3, 4)
         here = stack[-1] if stack and kept[-1] else None
-        if here is not None and here.cell is not None:
-            start = m.start()
-            if start > pos:
-                here.cell.parts.append(html[pos:start])
+        if stack and m.start() > pos:
+            _add_text(stack, html[pos:m.start()])
         pos = m.end()
         if tag is None:
-            if raw_tag is not None and here is not None and here.cell is not None:
+            if raw_tag is not None:
                 # Raw-text element inside a cell: keep its text.
-                here.cell.parts.append(re.sub(r"^<[^>]*>|</[^>]*>$", "", m.group(0)))
+                _add_text(stack, re.sub(r"^<[^>]*>|</[^>]*>$", "", m.group(0)))
             continue
         if tag not in _TABLE_TAGS:
             tag = tag.lower()
@@ -271,6 +217,10 @@ def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) ->
             stack.append(t)
             kept.append(wanted)
             continue
+        if tag == "a":
+            for table in stack:
+                if table.cell is not None:
+                    table.cell.has_link = True
         if here is None:
             continue
         if tag in _SECTIONS:
@@ -279,11 +229,8 @@ def parse_tables(html: str, keep: Callable[[Table, int], bool] | None = None) ->
             here.open_row(_attrs(raw).get("class", "").split() if "class" in raw.lower() else [])
         elif tag in ("td", "th"):
             here.open_cell(tag, None, raw)
-        elif tag == "a" and here.cell is not None:
-            here.cell.has_link = True
     else:
-        if stack and kept[-1] and pos < len(html) and stack[-1].cell is not None:
-            stack[-1].cell.parts.append(html[pos:])
+        _add_text(stack, html[pos:])
     for t in tables:
         for sec in t.sections:
             for row in sec.rows:
@@ -348,8 +295,8 @@ def attribute_rows(html: str, table_id: str, name_stat: str, id_attr: str,
 
 # -- header reader -----------------------------------------------------------------------------
 
-def _expand(rows: list[Row]) -> list[dict[int, str]]:
-    """Lay rows out on a grid: colspan fills columns, rowspan fills rows below."""
+def _expand(rows: list[Row], widest: int) -> list[dict[int, str]]:
+    """Lay rows out on a grid: colspan fills up to ``widest`` columns, rowspan fills rows below."""
     grid: list[dict[int, str]] = []
     carried: dict[int, tuple[str, int]] = {}
     for row in rows:
@@ -372,8 +319,8 @@ def _expand(rows: list[Row]) -> list[dict[int, str]]:
         for cell in row.cells:
             take_carried(None)
             text = cell.text
-            rs = cell.span("rowspan", MAX_ROWSPAN)
-            for _ in range(cell.span("colspan", MAX_COLSPAN)):
+            rs = cell.span("rowspan")
+            for _ in range(min(cell.span("colspan"), widest)):
                 line[col] = text
                 if rs > 1:
                     nxt[col] = (text, rs - 1)
@@ -390,14 +337,17 @@ def _expand(rows: list[Row]) -> list[dict[int, str]]:
 
 
 def _column_names(header_line: dict[int, str]) -> list[str]:
+    """A name for each column; a name that is taken counts on (``.1``, ``.2``) until it is free."""
     width = max(header_line) + 1 if header_line else 0
-    names, seen = [], {}
+    names: dict[str, None] = {}
+    repeats: dict[str, int] = {}
     for i in range(width):
-        base = header_line.get(i) or f"Unnamed: {i}"
-        n = seen.get(base, 0)
-        names.append(base if n == 0 else f"{base}.{n}")
-        seen[base] = n + 1
-    return names
+        name = base = header_line.get(i) or f"Unnamed: {i}"
+        while name in names:
+            repeats[base] = repeats.get(base, 0) + 1
+            name = f"{base}.{repeats[base]}"
+        names[name] = None
+    return list(names)
 
 
 def header_rows(html: str) -> tuple[list[str], list[dict]] | None:
@@ -420,12 +370,13 @@ def header_rows(html: str) -> tuple[list[str], list[dict]] | None:
         first = body_rows_by_section[0]
         while first and first[0].cells and all(c.tag == "th" for c in first[0].cells):
             head_rows.append(first.pop(0))
-    header_grid = _expand(head_rows)
+    widest = max(MAX_COLSPAN, sum(len(r.cells) for section in table.sections for r in section.rows))
+    header_grid = _expand(head_rows, widest)
     names = _column_names(header_grid[-1]) if header_grid else []
     out = []
     row_no = 0
     for section_rows in body_rows_by_section + [list(s.rows) for s in feet]:
-        for line in _expand(section_rows):
+        for line in _expand(section_rows, widest):
             row_no += 1
             cells = {name: (line.get(i) or None) for i, name in enumerate(names)}
             out.append({"row_no": row_no, "cells": cells})

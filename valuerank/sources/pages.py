@@ -82,8 +82,6 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 PARSE_BYTES_PER_TASK = 4 * 1024 * 1024
 # Parsing tasks per core at least.
 TASKS_PER_CORE = 3
-# Upper bound on parsing tasks, so huge inputs get larger tasks, not more.
-MAX_PARSE_PARTITIONS = 100_000
 
 
 def parse_partitions(pages: DataFrame) -> int:
@@ -98,27 +96,23 @@ def parse_partitions(pages: DataFrame) -> int:
     size = estimated_bytes(pages)
     if size is None:
         return floor
-    return max(floor, min(MAX_PARSE_PARTITIONS, -(-size // PARSE_BYTES_PER_TASK)))
+    return max(floor, -(-size // PARSE_BYTES_PER_TASK))
 
 
 def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The latest fetch of every URL, with its kind, league, season and page number.
 
-    The latest fetch is found over metadata alone. Copies of a fetch (rows
-    equal in ``page_id``) collapse inside each map task before the HTML moves,
-    so a page landed many times sends at most one copy per task through the
+    One aggregation finds it. Older fetches and copies drop out inside each map
+    task, so a page landed many times sends at most one row per task through the
     shuffle. The chosen pages are then spread by page over
     :func:`parse_partitions` partitions; the count is explicit because
     adaptive execution would otherwise merge small partitions, and parsing
     is CPU work per byte.
     """
-    latest = latest_fetches(pages)
-    keys = ["url", "fetched_at", "page_id"]
-    tagged = pages.select(*keys, "html")
     if kinds is not None:
-        tagged = tagged.where(_page_kind(F.col("url")).isin(list(kinds)))
-    single = tagged.groupBy(*keys).agg(F.first("html").alias("html"))
-    chosen = single.join(latest, keys, "left_semi")
+        pages = pages.where(_page_kind(F.col("url")).isin(list(kinds)))
+    newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
+    chosen = pages.groupBy("url").agg(newest.alias("page")).select("url", "page.*")
     spread = chosen.repartition(parse_partitions(pages), "page_id")
     return spread.select("page_id", "url", "fetched_at", "html", *url_parts())
 
@@ -177,6 +171,7 @@ _META = [("page_id", LongType(), pa.int64()), ("kind", StringType(), pa.string()
 
 
 def _schemas(extra):
+    extra = [("found", BooleanType(), pa.bool_()), *extra]
     spark_schema = StructType([StructField(n, t) for n, t, _ in _META]
                               + [StructField(n, t) for n, t, _ in extra])
     arrow_schema = pa.schema([(n, a) for n, _, a in _META] + [(n, a) for n, _, a in extra])
@@ -193,32 +188,35 @@ HEADER_ROWS_SCHEMA, _HDR_ARROW = _schemas(
 
 
 def _page_batches(batches, read_page, arrow_schema):
-    """Run ``read_page(html) -> list of dicts`` per page, repeating the page's metadata."""
+    """A row for each page, whose ``found`` tells if it has its table, then the table's rows.
+
+    ``read_page(html)`` gives the rows as dicts, or None without a table. Every
+    row repeats the page's metadata.
+    """
     names = arrow_schema.names
     meta = [n for n, _, _ in _META]
     for batch in batches:
         cols = {n: [] for n in names}
         page_meta = [batch.column(n).to_pylist() for n in meta]
         for i, h in enumerate(batch.column("html").to_pylist()):
-            for rec in read_page(h or ""):
+            rows = read_page(h or "")
+            for rec in [{"found": rows is not None}, *(rows or [])]:
                 for n, values in zip(meta, page_meta):
                     cols[n].append(values[i])
                 for n in names[len(meta):]:
-                    cols[n].append(rec[n])
+                    cols[n].append(rec.get(n))
         yield pa.RecordBatch.from_arrays(
             [pa.array(cols[f.name], f.type) for f in arrow_schema], schema=arrow_schema)
 
 
-def _read_advanced(h: str) -> list[dict]:
+def _read_advanced(h: str) -> list[dict] | None:
     return H.attribute_rows(h, ADVANCED_TABLE_ID, ADVANCED_NAME_STAT, ADVANCED_ID_ATTR,
-                            ADVANCED_STATS) or []
+                            ADVANCED_STATS)
 
 
-def _read_header(h: str) -> list[dict]:
+def _read_header(h: str) -> list[dict] | None:
     parsed = H.header_rows(h)
-    if parsed is None:
-        return []
-    return [{"row_no": r["row_no"], "cells": list(r["cells"].items())} for r in parsed[1]]
+    return parsed and [{"row_no": r["row_no"], "cells": list(r["cells"].items())} for r in parsed[1]]
 
 
 def _advanced_batches(batches):
@@ -233,16 +231,27 @@ def _page_input(latest: DataFrame) -> DataFrame:
     return latest.select(*[n for n, _, _ in _META], "html")
 
 
+def read_advanced_pages(pages: DataFrame) -> DataFrame:
+    """Each latest advanced page (``found`` set) and the body rows of its table (``found`` null)."""
+    return _page_input(latest_pages(pages, ("advanced",))).mapInArrow(_advanced_batches, ADVANCED_ROWS_SCHEMA)
+
+
+def read_header_pages(pages: DataFrame, kinds: tuple[str, ...] = HEADER_KINDS) -> DataFrame:
+    """Each latest page of ``kinds`` (``found`` set) and the rows of its first table (``found`` null)."""
+    return _page_input(latest_pages(pages, kinds)).mapInArrow(_header_batches, HEADER_ROWS_SCHEMA)
+
+
+def table_rows(read: DataFrame) -> DataFrame:
+    """Only the table rows of read pages."""
+    return read.where(F.col("found").isNull()).drop("found")
+
+
 def advanced_page_rows(pages: DataFrame) -> DataFrame:
     """Every body row of the advanced table of each latest advanced page, before any filter."""
-    latest = latest_pages(pages, ("advanced",))
-    rows = _page_input(latest).mapInArrow(_advanced_batches, ADVANCED_ROWS_SCHEMA)
-    return rows.select("page_id", "league", "season", "row_no", "is_thead", "has_name_cell",
-                       "has_link", *_ADV_FIELDS)
+    return table_rows(read_advanced_pages(pages)).select(
+        "page_id", "league", "season", "row_no", "is_thead", "has_name_cell", "has_link", *_ADV_FIELDS)
 
 
 def header_table_rows(pages: DataFrame, kinds: tuple[str, ...] = HEADER_KINDS) -> DataFrame:
     """Rows of the first table of each latest page of ``kinds``, as header-named cells."""
-    latest = latest_pages(pages, kinds)
-    rows = _page_input(latest).mapInArrow(_header_batches, HEADER_ROWS_SCHEMA)
-    return rows.select("page_id", "kind", "league", "season", "row_no", "cells")
+    return table_rows(read_header_pages(pages, kinds)).select("page_id", "kind", "league", "season", "row_no", "cells")

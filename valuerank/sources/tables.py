@@ -1,7 +1,8 @@
 """Stored tables: names, schemas and readers.
 
-A stored table is a Parquet dataset named ``<root>/<name>.parquet``, or the
-current version of a table in a :class:`~valuerank.sources.snapshots.SnapshotStore`.
+``StoredTables`` reads a folder of tables. Where the folder is a
+:class:`~valuerank.sources.snapshots.SnapshotStore`, a table is its current
+snapshot there; otherwise it is the Parquet dataset ``<root>/<name>.parquet``.
 Every stored row carries ``id`` and ``updated_at`` besides its business
 columns, and every raw table carries its league-season (``league``, ``season``).
 """
@@ -19,6 +20,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from valuerank.sources.snapshots import SnapshotStore
+
 LEAGUE_SEASON = ("league", "season")
 
 ADVANCED = "advanced_stats"
@@ -26,6 +29,8 @@ SALARIES = "salaries"
 MINUTES = "minutes_played"
 METRICS = "player_metrics"
 PAGES = "stat_pages"
+# Pages of the last ingest that lack the table their kind needs.
+MISSING_PAGES = "pages_without_table"
 
 # Box-stat tables by mode.
 BOX_TABLES = {
@@ -37,9 +42,9 @@ BOX_MODES = tuple(BOX_TABLES)
 
 RAW_TABLES = (ADVANCED, SALARIES, MINUTES, *BOX_TABLES.values())
 
-# Column that holds the display name in each raw table.
+# Column that holds the display name in each table.
 NAME_COLUMN = {ADVANCED: "player", SALARIES: "player", MINUTES: "player_name",
-               **{t: "player" for t in BOX_TABLES.values()}}
+               **{t: "player" for t in BOX_TABLES.values()}, METRICS: "player"}
 
 
 def _fields(*pairs) -> list[StructField]:
@@ -72,6 +77,14 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+def create_tables(store: SnapshotStore) -> list[str]:
+    """Create the stored tables that ``store`` lacks, with their declared columns; return their names.
+
+    Names may not be null. Later loads are converted to these types or refused.
+    """
+    return store.create(SCHEMAS, NAME_COLUMN)
+
+
 def business_columns(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields if f.name not in ("id", "updated_at")]
 
@@ -86,14 +99,42 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class StoredTables:
-    """The stored tables of one folder, read lazily."""
+    """The stored tables of one folder or snapshot store, read lazily.
+
+    With ``keep``, a table of a store is persisted when it is first read, and
+    every later read in the session uses that copy. A new snapshot is noticed at
+    the next read, which drops the old copy.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: bool = False):
         self.spark = spark
         self.root = root
+        self.keep = keep
+        self._store = SnapshotStore(spark, root)
+        self._kept: dict[str, tuple[str | None, DataFrame]] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        found = self._store.snapshot(name)
+        if found is None:
+            return read_table(self.spark, self.root, name)
+        if not self.keep:
+            return self._store.rows(found)
+        path, rows = self._kept.get(name, (None, None))
+        if rows is None or path != found.path:
+            self.release(name)
+            rows = self._store.rows(found).persist()
+            self._kept[name] = (found.path, rows)
+        return rows
+
+    def release(self, *names: str) -> None:
+        """Drop the kept copies of the named tables, or of all."""
+        for name in names or list(self._kept):
+            if name in self._kept:
+                self._kept.pop(name)[1].unpersist()
+
+    def metrics(self) -> DataFrame | None:
+        """The stored value metrics, or None where no refresh has stored any."""
+        return self.table(METRICS) if self._store.has(METRICS) else None
 
     def advanced(self) -> DataFrame:
         return self.table(ADVANCED)

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from valuerank.plans.ingest import ADVANCED_COLUMNS, clean_advanced
+from valuerank.session import scratch_path
 from valuerank.sources.pages import advanced_page_rows, latest_fetches
 from valuerank.sources.snapshots import SnapshotStore
+from valuerank.sources.tables import PAGES, table_path
 
 PAGES_SCHEMA = StructType([
     StructField("page_id", LongType()), StructField("url", StringType()),
@@ -111,9 +113,7 @@ def run_page_stream(spark: SparkSession, source: str, root: str, file_glob: str
 
 
 def page_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """The stream over a folder's ``stat_pages`` table, run until caught up."""
-    from valuerank.session import scratch_path
-    from valuerank.sources.tables import PAGES
-
-    return run_page_stream(spark, root, scratch_path(spark, "page-stream"),
-                           file_glob=f"{PAGES}.parquet")
+    """The stream over a folder's ``stat_pages`` table, one file or many, run until caught up."""
+    # As a pattern: Spark takes a plain stream path for a folder, and the table may be one file.
+    source = table_path(root, f"[{PAGES[0]}]{PAGES[1:]}")
+    return run_page_stream(spark, source, scratch_path(spark, "page-stream"))
