@@ -9,7 +9,7 @@ from comparing import spark_rows
 from pyspark.sql import functions as F
 
 from valuerank.plans import ingest
-from valuerank.plans.page_reports import FATES, ingest_audit, payroll_commitments
+from valuerank.plans.page_reports import FATES, contract_outlook, fetch_outcomes, ingest_audit, payroll_commitments
 from valuerank.sources.tables import BOX_TABLES, StoredTables
 
 AT = dt.datetime(2026, 12, 1)
@@ -66,3 +66,25 @@ def test_audit_adds_up_to_what_is_ingested(spark, small_dir):
         for table in kinds[r.kind]:
             missing[table] = r.n
     assert audit.groupby("table_name").pages_without_table.sum().to_dict() == missing
+
+
+def test_outlook_counts_later_seasons_only(spark):
+    advanced = ('<table id="advanced"><tbody>' + "".join(
+        f'<tr><td data-stat="name_display" data-append-csv="{n}"><a>{n}</a></td><td data-stat="vorp">{x}</td><td data-stat="ws">{x}</td></tr>'
+        for n, x in (("Al", 3), ("Bo", 1))) + "</tbody></table>")
+    pages = _page(spark, ("leagues/LG_2026_advanced", advanced),
+                  ("leagues/LG_2026_per_game", _table("Player|Team|MP", "Al|A|30", "Bo|A|30")),
+                  ("contracts/LG_2026_players", _table("Player|Tm|2025-26|2026-27|2027-28", "AL Jr.|A|$10|$11|", "Al|A|$10|$12|$13", "Bo|A|$10||")))
+    assert spark_rows(contract_outlook(pages)) == [("LG", 2026, "Al", 1, 2028, 2, 36.0), ("LG", 2026, "Bo", 3, 2026, 0, 0.0)]
+
+
+def test_fetch_outcomes(spark):
+    pages = _page(spark, ("leagues/LG_2026_per_game", _table("Player", "Al")), ("leagues/LG_2026_per_game", "<p>Too many requests</p>"),
+                  ("about", "<p>no table</p>"))
+    url = {i: f"https://stats.example/{path}.html" for i, path in enumerate(("leagues/LG_2026_per_game", "leagues/LG_2025_advanced", "about"))}
+    at = lambda hour: dt.datetime(2026, 12, 1, hour)
+    attempts = [(1, url[0], at(1), 0, 200), (2, url[0], at(2), 1, 200), (3, url[0], at(2), None, None), (4, url[1], at(1), None, 404),
+                (5, url[1], at(3), 0, 200), (6, url[2], at(1), 99, 200), (7, url[2], at(4), 2, 200)]
+    found = fetch_outcomes(spark.createDataFrame(attempts, "fetch_id long, url string, started_at timestamp_ntz, page_id long, http_status int"), pages)
+    assert {tuple(r) for r in found.collect()} == {
+        (url[0], "failed", None, at(2), at(1), 2), (url[1], "no_table", 200, at(3), None, 2), (url[2], "ok", 200, at(4), at(4), 0)}

@@ -110,3 +110,32 @@ def test_board_and_columns_of_the_stored_tables(spark, refreshed):
     assert {r.table_name: r.rows for r in columns} == counts
     assert all(r.nulls == 0 for r in columns if r.required) and sum(r.required for r in columns) == 14
     assert [r.data_type for r in columns if r.table_name == SALARIES] == ["BIGINT", "STRING", "INT", "STRING", "DOUBLE", "TIMESTAMP_NTZ"]
+
+
+def test_season_refresh_keeps_seasons_without_pages(spark, pages):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="valuerank-store-"))
+    refresh.full_refresh(pages, store, FIRST)
+    seasons = {t: {(r.league, r.season) for r in store.read(t).select("league", "season").distinct().collect()} for t in RAW_TABLES}
+    dropped = sorted(seasons[ADVANCED])[0]
+    rest = pages.where(~F.col("url").contains(f"/{dropped[0]}_{dropped[1]}_"))
+    before = {t: spark_rows(store.read(t).where((F.col("league") == dropped[0]) & (F.col("season") == dropped[1]))) for t in RAW_TABLES}
+    found = refresh.season_refresh(rest, store, SECOND).collect()
+    assert {(r.league, r.season) for r in found if r.table_name in RAW_TABLES and not r.replaced} == {dropped}
+    for table in RAW_TABLES:
+        rows = store.read(table)
+        assert {(r.league, r.season): r.rows for r in found if r.table_name == table} == {
+            (r.league, r.season): r["count"] for r in rows.groupBy("league", "season").count().collect()}
+        assert spark_rows(rows.where((F.col("league") == dropped[0]) & (F.col("season") == dropped[1]))) == before[table]
+        assert rows.count() == rows.select("id").distinct().count()
+    # From the tables just stored, a second refresh changes no rank.
+    old = store.read(METRICS).checkpoint()
+    refresh.season_refresh(rest, store)
+    changes = refresh.rank_changes(old, store.read(METRICS)).collect()
+    assert changes and all(r.change == "stayed" and r.rank_change in (0, None) for r in changes)
+
+
+def test_rank_changes_name_who_joined_and_left(spark):
+    side = lambda *rows: spark.createDataFrame([("L", 2026, *r) for r in rows], "league string, season int, player string, overall_value_rank int")
+    found = refresh.rank_changes(side(("a", 5), ("a", 3), ("b", 1), ("c", None)), side(("a", 1), ("c", 2), ("d", None)))
+    assert {tuple(r)[2:] for r in found.collect()} == {
+        ("a", 3, 1, 2, "stayed"), ("b", 1, None, None, "left"), ("c", None, 2, None, "stayed"), ("d", None, None, None, "joined")}

@@ -36,7 +36,9 @@ def test_box_stats_mode_filter_prunes(spark, small_dir):
     df = rj.box_stats_by_mode_job(spark, small_dir, mode="per_36")
     assert {r.mode for r in df.select("mode").distinct().collect()} == {"per_36"}
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "per_36" in plan
+    assert "PartitionFilters" in plan and "per_36" in plan and "per_game" not in plan
+    later = rj.box_stats_by_mode_job(spark, small_dir).where("mode = 'per_36'")
+    assert "per_game" not in later._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_unknown_mode_is_an_error(spark, small_dir):

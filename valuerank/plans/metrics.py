@@ -113,6 +113,26 @@ def stored_value_metrics(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*METRIC_COLUMNS) if stored is not None else value_metrics(t.advanced(), t.salaries(), t.minutes())
 
 
+def first_league_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The value metrics of the first league-season that has any; only its rows are matched and ranked."""
+    t = StoredTables(spark, root)
+    stored = t.metrics()
+    if stored is not None:
+        first = stored.select(*LS).orderBy(*LS).limit(1)
+        return stored.join(F.broadcast(first), LS, "left_semi").select(*METRIC_COLUMNS)
+    sources = (t.advanced(), t.salaries(), t.minutes())
+    shared = sources[0].select(*LS).distinct()
+    for other in sources[1:]:
+        shared = shared.join(other.select(*LS), LS, "left_semi")
+    found = value_metrics(*(df.limit(0) for df in sources))
+    for league, season in shared.orderBy(*LS).toLocalIterator():
+        here = (F.col("league") == league) & (F.col("season") == season)
+        found = value_metrics(*(df.where(here) for df in sources))
+        if not found.isEmpty():
+            break
+    return found
+
+
 def value_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace ``player_metrics``, in the store of folder ``root``, from its three source tables; return the new rows."""
     t = StoredTables(spark, root)

@@ -165,6 +165,14 @@ def pages_missing_table(pages: DataFrame) -> DataFrame:
     return joined.where(missing).select("url", "page_id", "kind", "league", "season")
 
 
+def page_tables(pages: DataFrame) -> DataFrame:
+    """(page_id, has_table, has_advanced) of every page, the latest of its URL or not."""
+    single = pages.groupBy("page_id").agg(F.max_by(F.struct("url", "html"), "page_id").alias("page")).select("page_id", "page.*")
+    spread = single.repartition(parse_partitions(pages), "page_id")
+    return (spread.select("url", "page_id", *url_parts()[:3], "html").mapInArrow(_presence_batches, _PRESENCE_SCHEMA)
+            .select("page_id", "has_table", "has_advanced"))
+
+
 _ADV_FIELDS = ["player", "player_id", *ADVANCED_STATS]
 _META = [("page_id", LongType(), pa.int64()), ("kind", StringType(), pa.string()),
          ("league", StringType(), pa.string()), ("season", IntegerType(), pa.int32())]

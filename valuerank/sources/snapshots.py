@@ -204,12 +204,15 @@ class SnapshotStore:
         return pinned
 
     def write(self, loads: dict[str, DataFrame], *, loaded_at: dt.datetime | None = None,
-              name_columns: dict[str, str] | None = None, fresh_ids: bool = True) -> dict[str, Snapshot]:
+              name_columns: dict[str, str] | None = None, fresh_ids: bool = True,
+              replace_by: list[str] | None = None) -> dict[str, Snapshot]:
         """Check all ``loads`` and write them as new versions, which no reader sees before :meth:`publish`.
 
         Rows get ``id`` and ``updated_at``; with ``fresh_ids`` the ids start
-        above the old snapshot's, so old ids are never reused. No file is
-        written unless every load is accepted.
+        above the old snapshot's, so old ids are never reused. With
+        ``replace_by``, a load replaces only the old rows that agree with one of
+        its rows in these columns; the others stay as they are, with their ids
+        and load times. No file is written unless every load is accepted.
         """
         loaded_at = loaded_at or load_time()
         names = name_columns or {}
@@ -221,7 +224,11 @@ class SnapshotStore:
         def store(table: str, load: DataFrame) -> Snapshot:
             path = f"{self.root}/{table}/{self._new_version()}"
             first = old[table].next_id if old[table] and fresh_ids else 0
-            add_audit_columns(load, loaded_at, first).write.parquet(path)
+            rows = add_audit_columns(load, loaded_at, first)
+            if replace_by and old[table]:
+                kept = self.rows(old[table]).join(load.select(*replace_by).distinct(), replace_by, "left_anti")
+                rows = kept.select(*rows.columns).unionByName(rows)
+            rows.write.parquet(path)
             schema = _stored_schema(load.schema)
             top = self.spark.read.schema(schema).parquet(path).agg(F.max("id")).first()[0]
             return Snapshot(path, schema.jsonValue(), required[table], first if top is None else int(top) + 1)
