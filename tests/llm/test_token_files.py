@@ -7,11 +7,23 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.orc as orc
 import tokenizers
 
 from valuerank.llm.token_files import VOCABULARY, index_token_files, read_token_files, write_token_files
 
 
+def _has_index_and_filter(jvm, conf, file: str) -> bool:
+    """Whether the first stripe has a row index and a Bloom filter for its column of document ids."""
+    reader = jvm.org.apache.orc.OrcFile.createReader(jvm.org.apache.hadoop.fs.Path(file), jvm.org.apache.orc.OrcFile.readerOptions(conf))
+    rows = reader.rows()
+    wanted = jvm.java.lang.reflect.Array.newInstance(jvm.java.lang.Boolean.TYPE, reader.getSchema().getMaximumId() + 1)
+    for column in range(len(wanted)):
+        wanted[column] = True
+    index = rows.readRowIndex(0, wanted, wanted)
+    return index.getRowGroupIndex()[1] is not None and index.getBloomFilterIndex()[1] is not None
+
+
 def test_files_hold_every_id_in_order(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     rng = random.Random(5)
@@ -23,6 +35,10 @@ def test_files_hold_every_id_in_order(spark, tmp_path):
     tokenizer.encode_special_tokens = True
     expected = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
     assert dict(map(tuple, read_token_files(spark, str(tmp_path / "tokens")).collect())) == expected
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for file in (tmp_path / "tokens").glob("*.orc"):
+        if orc.ORCFile(file).nrows:
+            assert _has_index_and_filter(jvm, conf, str(file))
     start = 0
     found = {r.doc_id: tuple(r)[1:] for r in index_token_files(spark, str(tmp_path / "tokens")).collect()}
     assert len(found) == len(texts)

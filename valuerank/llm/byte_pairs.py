@@ -16,13 +16,13 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from valuerank.llm.pieces import PieceMemory
+from valuerank.llm.pieces import IdTable, PieceMemory
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pairs of tokens that a worker remembers before it starts afresh.
@@ -112,6 +112,11 @@ def _memory(path: str) -> PieceMemory:
     return PieceMemory(load_ranks(path).encode)
 
 
+@lru_cache(maxsize=2)
+def _table(path: str) -> IdTable:
+    return IdTable(load_ranks(path).encode)
+
+
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``: the token ids of the whole text.
 
@@ -120,10 +125,8 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     as empty and has no ids.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, texts in _memory(path).encode(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([list(chain.from_iterable(map(ids.__getitem__, t))) for t in texts], pa.list_(pa.int32()))],
-                ["doc_id", "ids"])
+        for rows, ids, bounds in _table(path).encode(batches):
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,17 +78,60 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return begin, np.searchsorted(begin, offsets)
 
 
-def distinct_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """(pieces, hashes, places, bounds) of a block of texts.
+def distinct_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(begin, end, hashes, places, bounds) of a block of texts.
 
-    ``pieces`` are the different pieces and ``hashes`` their 64-bit hashes. Text
-    ``i`` is made of the pieces at ``places[bounds[i]:bounds[i + 1]]``.
+    ``data[begin:end]`` are the different pieces, and ``hashes`` their 64-bit
+    hashes in ascending order. Text ``i`` is made of the pieces at
+    ``places[bounds[i]:bounds[i + 1]]``.
     """
     begin, bounds = piece_starts(data, offsets)
     end = np.append(begin[1:], len(data))
     hashes, first, places = np.unique(word_hashes(data, begin, end), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    return [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())], hashes, places, bounds
+    return begin[first], end[first], hashes, places, bounds
+
+
+class IdTable:
+    """Encodes blocks of texts to one array of ids by ``encode``, which gives the ids of one piece.
+
+    The ids of all pieces met lie end to end in one array, so that known pieces
+    cost a few array look-ups a block.
+    """
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._first = self._size = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.int32)
+
+    def _learn(self, text: bytes, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
+        """Add those of a block's pieces that are not known yet."""
+        at = np.searchsorted(self._hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self._hashes)
+        known[inside] = self._hashes[at[inside]] == hashes[inside]
+        new = np.flatnonzero(~known)
+        ids = [self._encode(text[a:b]) for a, b in zip(begin[new].tolist(), end[new].tolist())]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._first = np.insert(self._first, at[new], len(self._ids) + np.cumsum(size) - size)
+        self._size = np.insert(self._size, at[new], size)
+        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))))
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """(rows, ids, bounds): text ``i`` of the rows has ``ids[bounds[i]:bounds[i + 1]]``."""
+        for rows, data, offsets in text_blocks(batches):
+            begin, end, hashes, places, bounds = distinct_pieces(data, offsets)
+            if len(self._ids) > 4 * REMEMBERED:
+                self._forget()
+            self._learn(data.tobytes(), begin, end, hashes)
+            known = np.searchsorted(self._hashes, hashes)[places]
+            size = self._size[known]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            yield rows, self._ids[np.repeat(self._first[known] - ends[:-1], size) + np.arange(ends[-1])], ends[bounds]
 
 
 class PieceMemory:
@@ -102,7 +146,9 @@ class PieceMemory:
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[list[int]]]]:
         """(rows, ids, texts): the ids of a block's different pieces, and which of these make up each text."""
         for rows, data, offsets in text_blocks(batches):
-            pieces, hashes, places, bounds = distinct_pieces(data, offsets)
+            begin, end, hashes, places, bounds = distinct_pieces(data, offsets)
+            raw = data.tobytes()
+            pieces = (raw[a:b] for a, b in zip(begin.tolist(), end.tolist()))
             keys, lately, before = hashes.tolist(), self._lately.get, self._before.get
             ids = [lately(k) or before(k) or self._encode(p) for k, p in zip(keys, pieces)]
             self._lately.update(zip(keys, ids))

@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valuerank.llm.pieces import PieceMemory
+from valuerank.llm.pieces import IdTable
 from valuerank.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -41,9 +40,9 @@ def _byte_signs() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def _memory(path: str) -> PieceMemory:
+def _table(path: str) -> IdTable:
     model, signs = tokenizers.Tokenizer.from_file(path).model, _byte_signs()
-    return PieceMemory(lambda piece: [t.id for t in model.tokenize(piece.decode("latin-1").translate(signs))])
+    return IdTable(lambda piece: [t.id for t in model.tokenize(piece.decode("latin-1").translate(signs))])
 
 
 def encode_texts(docs: DataFrame, path: str, end_id: int = 0) -> DataFrame:
@@ -54,16 +53,10 @@ def encode_texts(docs: DataFrame, path: str, end_id: int = 0) -> DataFrame:
     null text counts as empty.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, texts in _memory(path).encode(batches):
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat, begin = np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum(sizes) - sizes
-            places = np.fromiter(chain.from_iterable(texts), np.int64)
-            long = sizes[places]
-            stream = flat[np.repeat(begin[places] - (np.cumsum(long) - long), long) + np.arange(long.sum())]
-            ends = np.concatenate(([0], np.cumsum(long)))[np.cumsum([len(t) for t in texts], dtype=np.int64)]
-            bounds = np.concatenate(([0], ends + np.arange(1, len(texts) + 1)))
+        for rows, ids, bounds in _table(path).encode(batches):
+            with_ends = np.insert(ids, bounds[1:], end_id)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.ListArray.from_arrays(bounds.astype(np.int32), np.insert(stream, ends, end_id))], ["doc_id", "ids"])
+                [rows.column(0), pa.ListArray.from_arrays((bounds + np.arange(len(bounds))).astype(np.int32), with_ends)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, SCHEMA)
 
