@@ -37,6 +37,8 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._fits: dict[tuple[int, int], bool] = {}
+        #: No match is longer, so the automaton never needs more of a piece.
+        self._reach = max(map(len, ranks), default=0)
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._automaton.add_word(token.decode("latin-1"), rank)
@@ -75,7 +77,7 @@ class BytePairs:
         # The longest token to try at a place that was left once, and places that lead nowhere.
         shorter: dict[int, int] = {}
         dead: set[int] = set()
-        at, size = 0, longest(text)
+        at, size = 0, longest(text[:self._reach])
         while at < len(text):
             while size:
                 token = tokens.get(text[at:at + size])
@@ -88,7 +90,7 @@ class BytePairs:
                 places.append(at)
                 shorter[at] = size - 1
                 at += size
-                size = longest(text[at:])
+                size = longest(text[at:at + self._reach])
             else:
                 dead.add(at)
                 ids.pop()
