@@ -52,12 +52,13 @@ class RejectedLoad(ValueError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table's entry in a commit: where its rows are, its declared schema, and its next free row id."""
+    """A table's entry in a commit: where its rows are, its declared schema, next free row id and row count."""
 
     path: str | None
     schema: dict
     required: list[str]
     next_id: int = 0
+    rows: int = 0
 
     @property
     def columns(self) -> StructType:
@@ -176,8 +177,8 @@ class SnapshotStore:
     def adopt(self, table: str, path: str) -> None:
         """Make an existing Parquet dataset the table's current snapshot, without copying."""
         rows = self.spark.read.parquet(path)
-        top = rows.agg(F.max("id")).first()[0] if "id" in rows.columns else None
-        self._commit({table: Snapshot(path, rows.schema.jsonValue(), [], 0 if top is None else int(top) + 1)})
+        top, count = rows.agg(F.max("id") if "id" in rows.columns else F.lit(None), F.count(F.lit(1))).first()
+        self._commit({table: Snapshot(path, rows.schema.jsonValue(), [], 0 if top is None else int(top) + 1, count)})
 
     def _conformed(self, table: str, load: DataFrame, old: Snapshot | None) -> DataFrame:
         """``load`` with the table's declared columns and types; types that do not convert are refused."""
@@ -230,17 +231,16 @@ class SnapshotStore:
                 rows = kept.select(*rows.columns).unionByName(rows)
             rows.write.parquet(path)
             schema = _stored_schema(load.schema)
-            top = self.spark.read.schema(schema).parquet(path).agg(F.max("id")).first()[0]
-            return Snapshot(path, schema.jsonValue(), required[table], first if top is None else int(top) + 1)
+            top, count = self.spark.read.schema(schema).parquet(path).agg(F.max("id"), F.count("id")).first()
+            return Snapshot(path, schema.jsonValue(), required[table], first if top is None else int(top) + 1, count)
 
         written = in_parallel(self.spark, [lambda t=t, df=df: store(t, df) for t, df in zip(loads, checked)])
         return dict(zip(loads, written))
 
     def publish(self, written: dict[str, Snapshot]) -> dict[str, int]:
         """Switch all tables of ``written`` to their new versions at once; return their row counts."""
-        counts = {t: self.rows(s).count() for t, s in written.items()}
         self._commit(written)
-        return counts
+        return {t: s.rows for t, s in written.items()}
 
     def replace_all(self, loads: dict[str, DataFrame], **options) -> dict[str, int]:
         """Replace several tables together (see :meth:`write`); return their row counts."""
