@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from valuerank.llm import near_duplicates as near
 from valuerank.llm.components import components
 from valuerank.llm.exact_duplicates import exact_duplicates
@@ -58,6 +60,41 @@ def test_near_duplicates_in_buckets_of_many_blocks(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates(_rows(spark, texts), 2).collect()} == _expected_groups(texts, 2)
 
 
+def test_a_large_family_around_the_threshold_loses_no_link(spark):
+    # Made-up texts: 1,600 copies of one text, each with 2 to 6 of its 100 words replaced.
+    rng = np.random.default_rng(3)
+    words = np.tile(np.arange(100), (1600, 1))
+    for row in words:
+        spots = rng.choice(100, rng.integers(2, 7), replace=False)
+        row[spots] = rng.integers(100, 130, len(spots))
+    pairs = words[:, :-1] * 130 + words[:, 1:]
+    holds = np.zeros((1600, 130 * 130), np.float32)
+    np.put_along_axis(holds, pairs, 1, axis=1)
+    holds = holds[:, holds.any(axis=0)]
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    group = np.arange(1600)
+    while True:
+        lowest = np.where(linked, group, 1600).min(axis=1)
+        if (lowest == group).all():
+            break
+        group = lowest
+    assert 100 < len(set(group.tolist())) < 1500
+    texts = {i: " ".join(f"w{w}" for w in row) for i, row in enumerate(words.tolist())}
+    found = near_duplicates(_rows(spark, texts), 2).select("doc_id", "component_id").collect()
+    assert dict(found) == dict(enumerate(group.tolist()))
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 500, 100_000):
+        shared, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (size, size // 7, size // 5))
+        a, b = (np.frombuffer(near.odd_sketch(np.concatenate((shared, own))), np.uint8) for own in (left, right))
+        short = min(len(a), len(b))
+        a, b = (np.bitwise_xor.reduce(x.reshape(-1, short), axis=0) for x in (a, b))
+        assert np.bitwise_count(a ^ b).sum() <= len(left) + len(right)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_rows(spark, {})).collect() == []
 
