@@ -43,6 +43,17 @@ def test_likelihood_and_counts_match_all_paths():
     np.testing.assert_allclose(model.count(flat, bounds), expected, atol=1e-9)
 
 
+def test_pieces_of_a_text_count_as_texts(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_TOKENS", 4)
+    monkeypatch.setattr(language_model, "PIECES", 3)
+    model = HiddenMarkov.guess(language_model.KINDS, language_model.STATES)
+    kinds = np.random.default_rng(1).integers(0, language_model.KINDS, 22)
+    found = language_model.expected_counts(model, kinds, np.array([0, 1, 5, 15, 22]))
+    counts, likelihood = model.expect(kinds, np.array([0, 1, 5, 9, 13, 15, 19, 22]))
+    np.testing.assert_allclose(found[:-1], counts)
+    assert math.isclose(found[-1, 0], likelihood)
+
+
 def test_scores_match_counts_and_beat_word_frequencies(spark):
     rng = random.Random(4)
     languages = [[a + b + c for a in "bcdf" for b in "aeiou" for c in end] for end in (["nk", "ss"], ["lo", "ri"], ["xt", "up"])]

@@ -4,8 +4,13 @@ Its latent states give kinds of words, and a kind gives its words by how often
 they occur in the training corpus. A word's kind is its ending, so rare and new
 words also tell something about the state. Word counts cover all training
 documents and are looked up by joins, except for the frequent words that a table
-of fixed size holds. The states start from Baum-Welch runs on a small sample; runs
-over all training documents then go on until these get no likelier.
+of fixed size holds.
+
+The states start from Baum-Welch runs on a small sample. Then all training documents,
+written once as two bytes a word, are gone through slice by slice. Each slice's new
+expected counts replace its last ones, and the model follows from the counts of all
+slices at once. This reaches what runs over all documents reach, in far fewer passes.
+Passes go on until the documents get no likelier.
 """
 
 from __future__ import annotations
@@ -29,8 +34,14 @@ ENDING_BYTES = 3
 END = np.uint64(0)
 #: Documents of the sample that gives starting values, and Baum-Welch runs on it.
 SAMPLE, SAMPLE_RUNS = 1_000, 12
-#: Runs over all documents end when a token's mean log probability rises by no more than this.
+#: Slices of the training documents; the model is fitted anew after each.
+SLICES = 8
+#: Passes over all documents end when a token's mean log probability rises by no more than this.
 LEAST_RISE = 1e-5
+#: Training takes texts in pieces of so many tokens, so that a long one is no slower than many short ones.
+PIECE_TOKENS = 256
+#: Pieces that advance together.
+PIECES = 1024
 #: Words with at least this part of all tokens are looked up in memory, so there are no more than its inverse.
 FREQUENT = 1 / (1 << 19)
 BLOCK_BYTES = 4 << 20
@@ -66,28 +77,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _gather(docs: DataFrame, model: HiddenMarkov) -> tuple[HiddenMarkov, float]:
-    """One Baum-Welch run over all ``docs``: tasks sum expected counts, and their sums are added up.
-
-    Also gives the mean log probability of a token under the ``model`` before the run.
-    """
-    columns = [f"s{k}" for k in range(len(model.start))]
+def _write_kinds(docs: DataFrame) -> DataFrame:
+    """(kinds, slice) for each of ``docs``, stored by slice: its tokens' kinds, two bytes each."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            _, kinds, bounds = tokens(data, offsets)
+            packed = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+                None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(kinds.astype(np.uint16))])
+            yield pa.RecordBatch.from_arrays([packed, rows.column(1)], ["kinds", "slice"])
+
+    path = scratch_path(docs.sparkSession, "word-kinds")
+    (docs.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice"))
+     .mapInArrow(pack, "kinds binary, slice int").write.partitionBy("slice").parquet(path))
+    return docs.sparkSession.read.schema("kinds binary, slice int").parquet(path)
+
+
+def expected_counts(model: HiddenMarkov, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Expected counts of texts taken in pieces; the first value of a last row is their log probability."""
+    pieces = -(-np.diff(bounds) // PIECE_TOKENS)
+    place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    cuts = np.append(np.repeat(bounds[:-1], pieces) + PIECE_TOKENS * place, bounds[-1])
+    total = np.zeros((KINDS + STATES + 2, STATES))
+    for first in range(0, len(cuts) - 1, PIECES):
+        at = cuts[first:first + PIECES + 1]
+        counts, likelihood = model.expect(kinds[at[0]:at[-1]], at - at[0])
+        total[:-1] += counts
+        total[-1, 0] += likelihood
+    return total
+
+
+def _gather(stored: DataFrame, model: HiddenMarkov) -> np.ndarray:
+    """The expected counts of all ``stored`` texts: tasks sum their own, and their sums are added up."""
+    columns = [f"s{k}" for k in range(STATES)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((KINDS + len(columns) + 2, len(columns)))  # the last row is for the log probability
-        for _, data, offsets in text_blocks(batches, max_bytes=BLOCK_BYTES):
-            _, kinds, bounds = tokens(data, offsets)
-            counts, likelihood = model.expect(kinds, bounds)
-            total[:-1] += counts
-            total[-1, 0] += likelihood
+        total = np.zeros((KINDS + STATES + 2, STATES))
+        for _, data, offsets in text_blocks(batches, "kinds", BLOCK_BYTES):
+            total += expected_counts(model, data.view(np.uint16).astype(np.int64), offsets // 2)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())], ["row", *columns])
 
-    sums = (docs.select("text").mapInArrow(expect, "row int, " + ", ".join(f"{c} double" for c in columns))
+    sums = (stored.select("kinds").mapInArrow(expect, "row int, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values("row"))
-    if not len(sums):
-        return model, 0.0
-    counts = sums[columns].to_numpy()
-    return HiddenMarkov.from_counts(counts[:-1]), float(counts[-1, 0] / max(1.0, counts[:KINDS].sum()))
+    return sums[columns].to_numpy() if len(sums) else np.zeros((KINDS + STATES + 2, STATES))
 
 
 def train_states(docs: DataFrame) -> HiddenMarkov:
@@ -95,11 +126,18 @@ def train_states(docs: DataFrame) -> HiddenMarkov:
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).toArrow().sort_by("doc_id")
     model = HiddenMarkov.guess(KINDS, STATES)
     blocks = [tokens(data, offsets)[1:] for _, data, offsets in text_blocks(sample.to_batches(), max_bytes=BLOCK_BYTES)]
-    for _ in range(SAMPLE_RUNS if blocks else 0):
-        model = HiddenMarkov.from_counts(sum(model.count(*b) for b in blocks))
+    if not blocks:
+        return model
+    for _ in range(SAMPLE_RUNS):
+        model = HiddenMarkov.from_counts(sum(expected_counts(model, *b) for b in blocks)[:-1])
+    stored = _write_kinds(docs)
+    held = np.zeros((SLICES, KINDS + STATES + 2, STATES))
     before, rise = -np.inf, np.inf
     while rise > LEAST_RISE:
-        model, likelihood = _gather(docs, model)
+        for part in range(SLICES):
+            held[part] = _gather(stored.where(F.col("slice") == part), model)
+            model = HiddenMarkov.from_counts(held[:, :-1].sum(axis=0))
+        likelihood = held[:, -1, 0].sum() / held[:, :KINDS].sum()
         before, rise = likelihood, likelihood - before
     return model
 
