@@ -75,7 +75,9 @@ def test_outlook_counts_later_seasons_only(spark):
     pages = _page(spark, ("leagues/LG_2026_advanced", advanced),
                   ("leagues/LG_2026_per_game", _table("Player|Team|MP", "Al|A|30", "Bo|A|30")),
                   ("contracts/LG_2026_players", _table("Player|Tm|2025-26|2026-27|2027-28", "AL Jr.|A|$10|$11|", "Al|A|$10|$12|$13", "Bo|A|$10||")))
-    assert spark_rows(contract_outlook(pages)) == [("LG", 2026, "Al", 1, 2028, 2, 36.0), ("LG", 2026, "Bo", 3, 2026, 0, 0.0)]
+    outlook = contract_outlook(pages)
+    assert "MapInArrow" not in outlook._jdf.queryExecution().executedPlan().toString()  # no page is read again
+    assert spark_rows(outlook) == [("LG", 2026, "Al", 1, 2028, 2, 36.0), ("LG", 2026, "Bo", 3, 2026, 0, 0.0)]
 
 
 def test_fetch_outcomes(spark):
