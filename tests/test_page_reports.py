@@ -90,3 +90,10 @@ def test_fetch_outcomes(spark):
     found = fetch_outcomes(spark.createDataFrame(attempts, "fetch_id long, url string, started_at timestamp_ntz, page_id long, http_status int"), pages)
     assert {tuple(r) for r in found.collect()} == {
         (url[0], "failed", None, at(2), at(1), 2), (url[1], "no_table", 200, at(3), None, 2), (url[2], "ok", 200, at(4), at(4), 0)}
+
+
+def test_only_columns_in_use_are_pinned(spark):
+    pages = _page(spark, ("contracts/LG_2026_players", _table("Rk|Player|Tm|2025-26|Guaranteed", "1|Al|A|$1|$1")),
+                  ("leagues/LG_2026_per_game", _table("Player|Pos|Team|MP|FT%", "Al|C|A|9|.5")))
+    header = ingest.read_pages(pages)["header"].where("found IS NULL").select("cells").collect()
+    assert sorted(sorted(r.cells) for r in header) == [["2025-26", "Player", "Tm"], ["FT%", "MP", "Player", "Team"]]
