@@ -88,3 +88,10 @@ def test_states_fit_all_documents_and_not_just_the_sample(spark, monkeypatch):
     better = HiddenMarkov.from_counts(model.count(kinds, bounds))
     rise = better.log_likelihood(kinds, bounds).sum() - model.log_likelihood(kinds, bounds).sum()
     assert rise < 1e-4 * len(kinds)
+
+
+def test_values_of_a_position_lie_together():
+    """A step of the model reads and writes one run of memory, whatever the texts' lengths."""
+    sequence, bounds = np.array([1, 2, 3, 4, 5, 6]), np.array([0, 1, 4, 4, 6])
+    _, symbols, steps, values = HiddenMarkov.guess(8, 2)._forward(sequence, bounds, keep=True)
+    assert symbols.tolist() == [2, 5, 1, 3, 6, 4] and steps.tolist() == [0, 3, 5, 6] and len(values) == 6

@@ -36,23 +36,27 @@ class HiddenMarkov:
         counts = np.vstack((rng.random((n_symbols, states)) ** 2, np.eye(states) * 40 * states + 1, np.ones((1, states))))
         return cls.from_counts(counts)
 
-    def _forward(self, sequence: np.ndarray, bounds: np.ndarray, keep: np.ndarray | None = None):
+    def _forward(self, sequence: np.ndarray, bounds: np.ndarray, keep: bool = False):
+        """Likelihoods, and the symbols and forward values by position, where ``steps`` cut them."""
         lengths = np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
-        begin = bounds[:-1][order]
-        active = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))  # sequences longer than t
-        logs, now = np.zeros(len(lengths)), None
-        for t in range(int(lengths.max(initial=0))):
-            at = begin[:active[t]] + t
-            now = (self.start if t == 0 else now[:len(at)] @ self.moves) * self.symbols[sequence[at]]
-            scale = now.sum(axis=1, keepdims=True)
-            now /= scale
-            logs[:len(at)] += np.log10(scale[:, 0])
-            if keep is not None:
-                keep[at] = now
+        active = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]  # sequences longer than t
+        steps = np.concatenate(([0], np.cumsum(active)))
+        # The first symbols of all sequences, then the second ones, so that a step's values lie together.
+        rank = np.arange(steps[-1]) - np.repeat(steps[:-1], active)
+        symbols = sequence[bounds[:-1][order][rank] + np.repeat(np.arange(len(active)), active)]
+        values = np.empty((len(symbols) if keep else 0, len(self.start)))
+        logs, ones, now = np.zeros(len(lengths)), np.ones(len(self.start)), None
+        for t in range(len(active)):
+            now = (self.start if t == 0 else now[:active[t]] @ self.moves) * self.symbols.take(symbols[steps[t]:steps[t + 1]], axis=0)
+            scale = now @ ones
+            now /= scale[:, None]
+            logs[:len(scale)] += np.log10(scale)
+            if keep:
+                values[steps[t]:steps[t + 1]] = now
         result = np.empty_like(logs)
         result[order] = logs
-        return result, begin, active
+        return result, symbols, steps, values
 
     def log_likelihood(self, sequence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The base-10 logarithm of each sequence's probability; 0 for an empty one."""
@@ -65,25 +69,21 @@ class HiddenMarkov:
     def expect(self, sequence: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
         """The expected counts, and the base-10 logarithm of all the sequences' probability."""
         states = len(self.start)
-        here = np.empty((len(sequence), states))
-        logs, begin, active = self._forward(sequence, bounds, here)
-        moves, after = np.zeros((states, states)), np.ones((0, states))
-        for t in range(int(np.diff(bounds).max(initial=0)) - 1, 0, -1):
-            at = begin[:active[t]] + t
-            later = np.ones((len(at), states))
-            later[:len(after)] = after
-            ahead = later * self.symbols[sequence[at]]
-            before = here[at - 1]
+        logs, symbols, steps, here = self._forward(sequence, bounds, keep=True)
+        moves, ones, after = np.zeros((states, states)), np.ones(states), np.ones((0, states))
+        for t in range(len(steps) - 2, 0, -1):
+            ahead = self.symbols.take(symbols[steps[t]:steps[t + 1]], axis=0)
+            ahead[:len(after)] *= after
+            here[steps[t]:steps[t] + len(after)] *= after
+            before = here[steps[t - 1]:steps[t - 1] + len(ahead)]
             after = ahead @ self.moves.T
-            scale = (before * after).sum(axis=1, keepdims=True)
-            moves += before.T @ (ahead / scale)
+            scale = ((before * after) @ ones)[:, None]
+            ahead /= scale
+            moves += before.T @ ahead
             after /= scale
-            # ``before`` times ``after`` is the chance of each state one position earlier.
-            here[at] *= later
-            here[at] /= here[at].sum(axis=1, keepdims=True)
-        first = begin[:active[0]] if len(active) else begin[:0]
-        if len(after):
-            here[first[:len(after)]] *= after
-        here[first] /= here[first].sum(axis=1, keepdims=True)
-        symbols = np.column_stack([np.bincount(sequence, here[:, k], len(self.symbols)) for k in range(states)])
-        return np.vstack((symbols, moves * self.moves, here[first].sum(axis=0))), float(logs.sum())
+        # Forward times backward values are the chance of each state at a position.
+        here[:len(after)] *= after
+        here /= (here @ ones)[:, None]
+        given = np.column_stack([np.bincount(symbols, here[:, k], len(self.symbols)) for k in range(states)])
+        first = here[:steps[1]] if len(steps) > 1 else here
+        return np.vstack((given, moves * self.moves, first.sum(axis=0))), float(logs.sum())
