@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from comparing import assert_same_rows, duck_over, duck_rows, spark_rows
 
+from valuerank.operators.matching import unmatched_names
 from valuerank.plans import matching as mj
 from valuerank.plans import reports as rj
+from valuerank.sources.tables import StoredTables
 
 CASES = [
     ("name_keys", mj.name_keys_job, mj.NAME_KEYS_SQL),
@@ -44,3 +46,9 @@ def test_box_stats_mode_filter_prunes(spark, small_dir):
 def test_unknown_mode_is_an_error(spark, small_dir):
     with pytest.raises(ValueError):
         rj.box_stats_by_mode_job(spark, small_dir, mode="per_48")
+
+
+def test_unmatched_names_fold_each_source_once(spark, small_dir):
+    t = StoredTables(spark, small_dir)
+    plan = unmatched_names(t.advanced(), t.salaries(), t.minutes())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 3
