@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from valuerank.functions.names import trim_ascii_space
 from valuerank.operators.cleaning import prefer_total_rows
 from valuerank.plans.ingest import ingest_advanced, ingest_salaries
-from valuerank.sources.pages import latest_pages, page_scan, pages_missing_table
+from valuerank.sources.pages import latest_pages, page_scan, pages_missing_table, parse_partitions
 from valuerank.sources.tables import StoredTables
 
 TOTAL_CASES = [
@@ -42,6 +42,17 @@ def test_prefer_total_rows(spark, teams, kept):
     assert out.where("player IS NULL").count() == 1
 
 
+def test_shuffle_partitions_do_not_split_small_pages(spark, small_dir):
+    """A session with many shuffle partitions reads few small pages in as many tasks as any other."""
+    pages = StoredTables(spark, small_dir).pages()
+    before, kept = parse_partitions(pages), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 500)
+    try:
+        assert parse_partitions(pages) == before
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(
         rows, "page_id long, url string, fetched_at timestamp_ntz, html string")
